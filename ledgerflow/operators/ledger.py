@@ -44,16 +44,26 @@ def daily_totals(transactions: DataFrame, keep_null_dates: bool = False) -> Data
     )
 
 
-def dated_daily(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Daily totals of dated rows joined to their account, future days included.
+def join_accounts(daily: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Dated daily totals joined to their account, hash-partitioned by account_id.
 
-    The result is hash-partitioned by account_id.  After a sort-merge join the
-    repartition is a no-op that Spark removes; after a broadcast join it is the
-    one shuffle of the compact daily table.  Every later per-account
-    aggregation, grid and window then runs without another exchange.
+    After a sort-merge join the repartition is a no-op that Spark removes;
+    after a broadcast join it is the one shuffle of the compact daily table.
+    Every later per-account aggregation, grid and window then runs without
+    another exchange.
     """
-    joined = daily_totals(transactions).join(account_dim(accounts), "account_id")
-    return joined.repartition("account_id")
+    dated = daily.where(F.col("date").isNotNull())
+    return dated.join(account_dim(accounts), "account_id").repartition("account_id")
+
+
+def clean_from_daily(daily: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Clean daily totals from already summed (account, day) rows."""
+    return join_accounts(daily, accounts).where(F.col("date") <= F.col("update_date"))
+
+
+def dated_daily(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Daily totals of dated rows joined to their account, future days included."""
+    return join_accounts(daily_totals(transactions), accounts)
 
 
 def clean_daily(accounts: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ from ledgerflow.config import FlowConfig, DEFAULT_CALENDAR
 from ledgerflow.operators.history import account_history, activity_span
 from ledgerflow.operators.ledger import account_dim, daily_totals
 
-# Relative standard deviation of the HyperLogLog++ sketches used for
-# approximate distinct counts: 0.4% keeps the estimates well inside a 2% band
-# (five standard deviations) while the sketch stays a fixed 100-odd KB.
-APPROX_RSD = 0.004
+# Log2 of the register count of the HyperLogLog sketches used for approximate
+# distinct counts: 2^18 registers give a relative standard error near 0.2%,
+# so estimates stay far inside a 2% band, and a sketch is a fixed 128 KB
+# binary value that tasks merge without shuffling any key.
+SKETCH_LG_K = 18
 
 
 def _missing(field: T.StructField) -> Column:
@@ -97,7 +98,7 @@ def key_coverage(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def approx_key_coverage(accounts: DataFrame, transactions: DataFrame,
-                        rsd: float = APPROX_RSD) -> DataFrame:
+                        lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Distinct transaction accounts and orphaned accounts, estimated with HyperLogLog.
 
     The distinct estimate merges one sketch per task and never shuffles keys.
@@ -105,11 +106,13 @@ def approx_key_coverage(accounts: DataFrame, transactions: DataFrame,
     totals (not raw rows) against the account ids; the orphan-account
     estimate is a sketch over that anti-join's output.
     """
-    est_all = transactions.agg(F.approx_count_distinct("account_id", rsd).cast("double")).scalar()
+    est_all = transactions.agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_k)).cast("double")).scalar()
     daily = daily_totals(transactions, keep_null_dates=True)
     orphans = daily.join(account_dim(accounts).select("account_id"), "account_id", "left_anti")
     return orphans.agg(
-        F.approx_count_distinct("account_id", rsd).cast("double").alias("orphan_accounts_est"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_k)), F.lit(0))
+        .cast("double").alias("orphan_accounts_est"),
         F.coalesce(F.sum("n_rows"), F.lit(0).cast("long")).alias("orphan_rows"),
     ).select(est_all.alias("transaction_accounts_est"), "orphan_accounts_est", "orphan_rows")
 
