@@ -60,14 +60,18 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving history rules for every account; accepted and rejected tables are written.
 
-    The two tables land in <shared>/ledgerflow/history_validation/<run>/
-    {accepted,rejected}; the returned frame reads both back.
+    The rules are evaluated once into <shared>/ledgerflow/history_validation/
+    <run>/all; the accepted and rejected tables are split from that copy and
+    the returned frame reads both back.
     """
     result = history.history_validation(*read_ledger(spark, data_dir))
     out = output_path(spark, "history_validation")
-    result.write.partitionBy("status").mode("overwrite").parquet(out)
-    written = spark.read.parquet(out)
-    return written.select("account_id", "n_transactions", "status", "reason")
+    result.write.mode("overwrite").parquet(f"{out}/all")
+    written = spark.read.parquet(f"{out}/all")
+    for status in ("accepted", "rejected"):
+        written.where(F.col("status") == status).write.mode("overwrite").parquet(f"{out}/{status}")
+    tables = [spark.read.parquet(f"{out}/{s}") for s in ("accepted", "rejected")]
+    return tables[0].unionByName(tables[1]).select("account_id", "n_transactions", "status", "reason")
 
 
 def daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,10 +47,18 @@ def score_parsed(model: PipelineModel, parsed: DataFrame) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and forecast every distinct request; write accepted and rejected tables."""
+    """Validate and forecast every distinct request; write accepted and rejected tables.
+
+    Requests are scored once into <shared>/ledgerflow/score_requests/<run>/all,
+    and the accepted and rejected tables are split from that written copy.
+    """
     model = forecaster(spark, data_dir)
     parsed = requests.distinct_requests(read_requests(spark, data_dir))
     out = output_path(spark, "score_requests")
-    result = score_parsed(model, parsed)
-    result.write.partitionBy("status").mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select("request_id", "status", "reason", "predicted_amount")
+    score_parsed(model, parsed).write.mode("overwrite").parquet(f"{out}/all")
+    scored = spark.read.parquet(f"{out}/all")
+    for status in ("accepted", "rejected"):
+        scored.where(F.col("status") == status).write.mode("overwrite").parquet(f"{out}/{status}")
+    tables = [spark.read.parquet(f"{out}/{s}") for s in ("accepted", "rejected")]
+    return tables[0].unionByName(tables[1]).select("request_id", "status", "reason",
+                                                   "predicted_amount")
