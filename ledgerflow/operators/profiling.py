@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.config import FlowConfig, DEFAULT_CALENDAR
-from ledgerflow.operators.history import account_history, activity_span
+from ledgerflow.functions.calendar import days_between
 from ledgerflow.operators.ledger import account_dim, daily_totals
 
 # Log2 of the register count of the HyperLogLog sketches used for approximate
@@ -140,47 +140,67 @@ def transaction_lookup(transactions: DataFrame, account_id: int, date: str,
 
 def data_quality_report(accounts: DataFrame, transactions: DataFrame,
                         config: FlowConfig = DEFAULT_CALENDAR) -> DataFrame:
-    """The exploration summary, one metric per row.
+    """The exploration summary, one metric per row, from a single scan of the transactions.
 
-    account_rows, transaction_rows, account_columns_missing,
+    Metrics: account_rows, transaction_rows, account_columns_missing,
     transaction_columns_missing, duplicate_transactions, duplicate_percent,
     transaction_accounts, long_history_accounts, long_history_percent,
     covered_accounts, eligible_accounts.
+
+    The transactions are grouped once by whole row (map-side partial counts,
+    so copies and busy accounts collapse before the shuffle).  Row counts,
+    duplicates and missing columns come from those groups; the groups are
+    then summed per (account, day), joined to the accounts and summed per
+    account for coverage, spans and eligibility.
     """
-    def cols_missing(df):
-        return df.agg(*[F.max(_missing(f).cast("int")).alias(f.name) for f in df.schema.fields]
-                      ).select(reduce(lambda a, b: a + b, [F.coalesce(F.col(f.name), F.lit(0))
-                                                            for f in df.schema.fields]))
-
-    tx_counts = _row_counts(transactions, "t")
-    dup = tx_counts.select((F.col("n_rows") - F.col("distinct_rows")).alias("d"), "n_rows")
-    span = activity_span(transactions).agg(
-        F.count_if(F.col("span_days") > config.explore_min_span_days).alias("long"))
-    sides = _key_sides(accounts, transactions).agg(
+    fields = transactions.schema.fields
+    rows = transactions.groupBy(*transactions.columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_row = rows.agg(
+        F.coalesce(F.sum("copies"), F.lit(0).cast("long")).alias("n_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        *[F.max(_missing(f).cast("int")).alias(f"miss_{f.name}") for f in fields])
+    days = rows.groupBy("account_id", "date").agg(F.sum("copies").alias("n"))
+    ids = account_dim(accounts).select("account_id", "update_date", F.lit(1).alias("listed"))
+    per_account = days.join(ids, "account_id", "left").groupBy("account_id").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.min(F.when(F.col("date") <= F.col("update_date"), F.col("date"))).alias("first_clean"),
+        F.max("update_date").alias("update_date"), F.max("listed").alias("listed"))
+    acct = per_account.agg(
         F.count(F.lit(1)).alias("tx_accounts"),
-        F.count_if(F.coalesce(F.col("known"), F.lit(False))).alias("covered"))
-    eligible = account_history(accounts, transactions).agg(
-        F.count_if(F.col("history_days") > config.min_history_days).alias("eligible"))
-    tx_accounts = sides.select("tx_accounts").scalar()
-    long = span.select("long").scalar()
-    dups = dup.select("d").scalar()
-    tx_rows = dup.select("n_rows").scalar()
+        F.count_if(F.col("listed") == 1).alias("covered"),
+        F.count_if(days_between("last_date", "first_date") > config.explore_min_span_days)
+        .alias("long"),
+        F.count_if(days_between("update_date", "first_clean") > config.min_history_days)
+        .alias("eligible"))
+    acc_fields = accounts.schema.fields
+    acc_stats = accounts.agg(F.count(F.lit(1)).alias("n"), *[
+        F.max(_missing(f).cast("int")).alias(f"miss_{f.name}") for f in acc_fields])
+
+    def total(names):
+        return reduce(lambda a, b: a + b, [F.coalesce(F.col(n), F.lit(0)) for n in names])
+
+    tx = per_row.select(F.struct(
+        F.col("n_rows").alias("n_rows"), (F.col("n_rows") - F.col("distinct_rows")).alias("dups"),
+        total([f"miss_{f.name}" for f in fields]).alias("missing"))).scalar()
+    acc = acc_stats.select(F.struct(
+        F.col("n").alias("n"), total([f"miss_{f.name}" for f in acc_fields]).alias("missing"))).scalar()
+    cnt = acct.select(F.struct("tx_accounts", "covered", "long", "eligible")).scalar()
 
     def pct(num, den):
         return F.coalesce(F.floor(F.try_divide(100 * num, den)), F.lit(0))
 
     metrics = [
-        ("account_rows", accounts.agg(F.count(F.lit(1))).scalar()),
-        ("transaction_rows", tx_rows),
-        ("account_columns_missing", cols_missing(accounts).scalar()),
-        ("transaction_columns_missing", cols_missing(transactions).scalar()),
-        ("duplicate_transactions", dups),
-        ("duplicate_percent", pct(dups, tx_rows)),
-        ("transaction_accounts", tx_accounts),
-        ("long_history_accounts", long),
-        ("long_history_percent", pct(long, tx_accounts)),
-        ("covered_accounts", sides.select("covered").scalar()),
-        ("eligible_accounts", eligible.select("eligible").scalar()),
+        ("account_rows", acc["n"]),
+        ("transaction_rows", tx["n_rows"]),
+        ("account_columns_missing", acc["missing"]),
+        ("transaction_columns_missing", tx["missing"]),
+        ("duplicate_transactions", tx["dups"]),
+        ("duplicate_percent", pct(tx["dups"], tx["n_rows"])),
+        ("transaction_accounts", cnt["tx_accounts"]),
+        ("long_history_accounts", cnt["long"]),
+        ("long_history_percent", pct(cnt["long"], cnt["tx_accounts"])),
+        ("covered_accounts", cnt["covered"]),
+        ("eligible_accounts", cnt["eligible"]),
     ]
     one = accounts.sparkSession.range(1)
     return one.select(F.explode(F.array(*[
