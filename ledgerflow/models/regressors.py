@@ -1,7 +1,7 @@
 """MLlib regressors of next-period outflow and their settings.
 
 Linear models are fitted with the normal-equation solver: one distributed
-pass builds the 14 x 14 Gram matrix and the driver solves it.  Penalties are
+pass builds the 14 x 14 Gram matrix and the Spark driver solves it.  Penalties are
 translated so that the optimum is the one of the plain objectives
 
     linear  min sum (y - b - x.w)^2

@@ -187,7 +187,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zero and last-outflow reference forecasts scored on every split."""
+    """Zero and last-outflow naive forecasts scored on every split."""
     samples = splits(spark, data_dir)["all"]
     both = samples.select("split", LABEL_COL, F.lit("zero").alias("predictor"),
                           F.lit(0.0).alias("prediction")).unionByName(
