@@ -117,6 +117,9 @@ class BoostSettings:
         return max(1, min(self.max_depth, by_leaves, 30))
 
     def estimator(self, rounds: int | None = None) -> GBTRegressor:
+        """The MLlib estimator; every 10 rounds its state is checkpointed to the
+        session's checkpoint folder, which bounds the lineage of long boosting
+        runs and lets a lost executor's work be recovered from storage."""
         if self.reg_alpha or self.reg_lambda:
             raise ValueError("leaf penalties reg_alpha and reg_lambda are not supported by MLlib")
         subset = "all" if self.colsample_bytree >= 1.0 else f"{self.colsample_bytree:.2f}"
@@ -125,7 +128,7 @@ class BoostSettings:
             maxDepth=self.depth(), minInstancesPerNode=self.min_child_samples,
             featureSubsetStrategy=subset, subsamplingRate=self.subsample, lossType="squared",
             seed=self.seed, labelCol=LABEL_COL, featuresCol=FEATURES_VECTOR, cacheNodeIds=True,
-            checkpointInterval=-1)
+            checkpointInterval=10)
 
 
 def boosted_pipeline(settings: BoostSettings = BoostSettings(), rounds: int | None = None) -> Pipeline:
