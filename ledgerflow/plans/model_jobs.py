@@ -9,7 +9,7 @@ saved model exists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.models import boosting, regressors as R
@@ -181,7 +181,6 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("model"), LABEL_COL, F.col(R.PREDICTION).alias("prediction"))
         scored = p if scored is None else scored.unionByName(p)
     report = regression_report(scored, LABEL_COL, "prediction", ["model"])
-    from pyspark.sql import Window
     rank = F.row_number().over(Window.orderBy(F.col("r2").desc_nulls_last(), F.col("model")))
     return report.select("model", F.col("r2").alias("val_r2"), rank.cast("int").alias("val_rank"))
 
