@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import text_arrays
@@ -36,7 +36,8 @@ from ledgerflow.llm.storage import read_corpus, stored
 
 PLACES, CHUNK, MOST_ERRORS = 40, 5, 15
 LEAST_PERCENT = 85
-SIGNATURE = [f"s{i}" for i in range(PLACES // 8)]
+#: One 64-bit integer for each chunk, with a byte for each of its places.
+SIGNATURE = [f"s{i}" for i in range(PLACES // CHUNK)]
 #: Buckets beyond this size are compared in parts of this size.
 PART = 512
 
@@ -44,11 +45,18 @@ _MINIMA = np.random.default_rng(7).integers(1, 1 << 63, PLACES, dtype=np.uint64)
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
-    """Eight bits of each minimum, packed into five 64-bit integers."""
+    """Eight bits of each minimum, packed by chunk."""
     least = np.full(PLACES, np.iinfo(np.uint64).max)
     for i in range(0, len(shingles), 4096):
         least = np.minimum(least, text_arrays.mixed(shingles[i:i + 4096, None] * _MINIMA).min(0))
-    return (least >> np.uint64(8)).astype(np.uint8).view(np.int64)
+    packed = np.zeros((len(SIGNATURE), 8), np.uint8)
+    packed[:, :CHUNK] = (least >> np.uint64(8)).reshape(-1, CHUNK)
+    return packed.view(np.int64).ravel()
+
+
+def _places(packed: np.ndarray) -> np.ndarray:
+    """Signatures as rows of chunks of places."""
+    return np.ascontiguousarray(packed).view(np.uint8).reshape(len(packed), -1, 8)[:, :, :CHUNK]
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -83,26 +91,31 @@ def profiles(docs: DataFrame) -> DataFrame:
 
 def _chunk_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        packed = np.stack([batch.column(s).to_numpy() for s in SIGNATURE], 1)
-        places = np.ascontiguousarray(packed).view(np.uint8).reshape(len(packed), PLACES)
-        for chunk in range(PLACES // CHUNK):
+        places = _places(np.stack([batch.column(s).to_numpy() for s in SIGNATURE], 1))
+        for chunk in range(len(SIGNATURE)):
             for left_out in range(CHUNK):
-                key = np.full(len(packed), chunk * CHUNK + left_out, np.int64)
+                key = np.full(len(places), chunk * CHUNK + left_out, np.int64)
                 for i in range(CHUNK):
                     if i != left_out:
-                        key = key << 8 | places[:, chunk * CHUNK + i]
+                        key = key << 8 | places[:, chunk, i]
                 yield pa.RecordBatch.from_arrays([batch.column("rep"), pa.array(key)], ["rep", "key"])
 
 
-def _errors(a: str, b: str):
-    """Places at which the signatures of two sides differ, eight to an integer."""
-    total = F.lit(0)
-    for s in SIGNATURE:
-        x = F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))
-        for shift in (4, 2, 1):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        total = total + F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
-    return total
+def _errors(chunk: str) -> Column:
+    """Places of a chunk at which the signatures x and y differ."""
+    different = F.col(f"x.{chunk}").bitwiseXOR(F.col(f"y.{chunk}"))
+    for shift in (4, 2, 1):
+        different = different.bitwiseOR(F.shiftrightunsigned(different, shift))
+    return F.bit_count(different.bitwiseAND(F.lit(0x0101010101010101)))
+
+
+def _meet_first() -> Column:
+    """Whether x and y are close enough and this is the lowest key under which they meet."""
+    number = F.shiftright("x.key", 32)
+    chunk, left_out = F.floor(number / CHUNK), number % CHUNK
+    first = F.coalesce(*[F.when(_errors(s) < 2, 2 * i + _errors(s)) for i, s in enumerate(SIGNATURE)])
+    return (sum(map(_errors, SIGNATURE), F.lit(0)) <= MOST_ERRORS) & (
+        ((first == 2 * chunk) & (left_out == 0)) | (first == 2 * chunk + 1))
 
 
 def _similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -126,7 +139,7 @@ def _confirmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _first_meeting(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The lowest key number under which a signature meets each of others, or -1."""
-    wrong = (others != one).reshape(len(others), -1, CHUNK)
+    wrong = others != one
     errors = wrong.sum(2)
     chunk = (errors < 2).argmax(1)
     rows = np.arange(len(others))
@@ -140,7 +153,7 @@ def _part_links(group: pd.DataFrame) -> pd.DataFrame:
     Pairs that meet under several keys are compared under the lowest one only.
     """
     ids, part, sizes = (group[c].to_numpy() for c in ("rep", "own", "n_shingles"))
-    places = np.ascontiguousarray(group[SIGNATURE].to_numpy(np.int64)).view(np.uint8)
+    places = _places(group[SIGNATURE].to_numpy(np.int64))
     number, crossing = group["key"].iloc[0] >> 32, part.min() != part.max()
     codes = np.unique(np.concatenate([np.frombuffer(s, np.uint64) for s in group["shingles"]]),
                       return_inverse=True)[1]
@@ -178,9 +191,8 @@ def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.rep") < F.col("y.rep"))
     alike = 100 * F.least("x.n_shingles", "y.n_shingles") >= \
         LEAST_PERCENT * F.greatest("x.n_shingles", "y.n_shingles")
-    pairs = stored(few.alias("x").join(few.alias("y"), meet & alike & (
-        _errors("x", "y") <= MOST_ERRORS)).select(
-        F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct(), "candidate_pairs")
+    pairs = stored(few.alias("x").join(few.alias("y"), meet & alike & _meet_first()).select(
+        F.col("x.rep").alias("a"), F.col("y.rep").alias("b")), "candidate_pairs")
 
     many = met.where(F.col("members") > PART)
     needed = pairs.select(F.explode(F.array("a", "b")).alias("rep")).unionByName(many.select("rep"))
