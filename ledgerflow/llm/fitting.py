@@ -49,6 +49,8 @@ def fit(sample: DataFrame, learn: Callable[[pa.Array, np.ndarray], list[np.ndarr
     rows = sample.select("doc_id", "text", "label").repartition(1).sortWithinPartitions(
         F.xxhash64("doc_id"), "doc_id", "text").mapInArrow(
         task, "part int, type string, data binary, shape array<int>").collect()
+    if not rows:  # Spark runs no task for an empty table.
+        return learn(pa.array([], pa.large_string()), np.zeros(0))
     return [np.frombuffer(r.data, r.type).reshape(r.shape) for r in sorted(rows, key=lambda r: r.part)]
 
 

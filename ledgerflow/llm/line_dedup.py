@@ -113,17 +113,16 @@ def later_copies(lines: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
 
 
 def without_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """All columns of docs, text without later copies of repeated runs, and the number of lines removed."""
+    """All columns of docs, text without later copies of repeated runs, and lines_removed, their number."""
     lines = stored(repeated_lines(docs), "repeated_lines")
-    removed = later_copies(lines, least_words).groupBy(F.col("doc_id").alias("removed_from")).agg(
-        F.collect_list("at").alias("removed_at"))
-    parts = F.split("text", "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed_at"))
-    text = F.when(F.col("removed_at").isNull(), F.col("text")).otherwise(F.array_join(F.transform(
+    removed = later_copies(lines, least_words).groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+    gone, parts = removed["at"], F.split(docs["text"], "\n", -1)
+    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone)
+    text = F.when(gone.isNull(), docs["text"]).otherwise(F.array_join(F.transform(
         F.array_sort(kept), lambda i: F.get(parts, i)), "\n"))
-    joined = docs.join(removed, docs["doc_id"] == F.col("removed_from"), "left")
-    return joined.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns],
-                         F.coalesce(F.size("removed_at"), F.lit(0)).alias("lines_removed"))
+    return docs.join(removed, docs["doc_id"] == removed["doc_id"], "left").select(
+        *[text.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "lines_removed"],
+        F.coalesce(F.size(gone), F.lit(0)).alias("lines_removed"))
 
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
