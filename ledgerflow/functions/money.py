@@ -48,9 +48,3 @@ def to_double(cents_col: Column | str) -> Column:
     """Cents as the nearest double in currency units."""
     c = F.col(cents_col) if isinstance(cents_col, str) else cents_col
     return c.cast("double") / F.lit(100.0)
-
-
-def decimal_to_cents(money: Column | str) -> Column:
-    """DECIMAL money as whole cents."""
-    m = F.col(money) if isinstance(money, str) else money
-    return (m * 100).cast("long")

@@ -1,29 +1,35 @@
-"""Early stopping and seeded search for boosted trees on a fixed chronological split.
-
-MLlib's own validation stop quits at the first round that fails to improve.
-Here a model is grown to its full number of rounds, the validation RMSE of
-every prefix is computed in one distributed pass (evaluateEachIteration),
-and the patience rule picks the best round: boosting stops once `patience`
-rounds pass without a better RMSE.  Trials never see the test split, and
-random folds are never used, because they would train on the future.
+"""Boosted trees with early stopping, and a seeded search, on a fixed chronological split.
+
+MLlib's own boosting stops at the first round that fails to improve, or not at all.
+Here every round fits one MLlib tree to the residuals, updates the margins of all rows
+and reads the validation RMSE; training ends once `patience` rounds pass without a
+better one, and the model keeps the trees up to the best round.  The result is an
+ordinary MLlib model.  Trials never see the test split, and random folds are never used,
+because they would train on the future.
 """
 
 from __future__ import annotations
 
 import math
 import random
+import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, fields
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerflow.models.regressors import BoostSettings, boosted_pipeline, fit
+from ledgerflow.models.regressors import FEATURES_VECTOR, PREDICTION, BoostSettings, feature_stages, fit
+from ledgerflow.operators.features import LABEL_COL
 
 PATIENCE = 100
+# Rounds after which the margins are written to the checkpoint folder.
+CHECKPOINT_ROUNDS = 10
 
-# Search space of the tuning study: value lists are sampled uniformly,
-# (low, high) integer pairs uniformly, and log-uniform pairs in log space.
+# Search space of the tuning study: value lists and (low, high) integer pairs,
+# sampled uniformly.
 SEARCH_SPACE = {
     "n_estimators": [100, 250, 500, 750, 1000, 1250, 2000],
     "learning_rate": [0.006, 0.008, 0.01, 0.014, 0.017, 0.02],
@@ -35,90 +41,109 @@ SEARCH_SPACE = {
 }
 
 
-def validation_curve(model: PipelineModel, val: DataFrame) -> list[float]:
-    """Validation RMSE after each boosting round (index 0 is round 1)."""
-    vectors = model.stages[0].transform(val)
-    mse = model.stages[-1].evaluateEachIteration(vectors, "squared")
-    return [math.sqrt(max(v, 0.0)) for v in mse]
+@dataclass(frozen=True)
+class Boosted:
+    """A fitted model, the validation RMSE after each round, and the best round (from 1)."""
+
+    model: PipelineModel
+    curve: list[float]
+    best_round: int
 
 
-def patience_stop(curve: list[float], patience: int = PATIENCE) -> tuple[int, int]:
-    """(best round, stopping round), 1-based, under the patience rule."""
-    best, best_rmse = 0, math.inf
-    for i, rmse in enumerate(curve):
-        if rmse < best_rmse:
-            best, best_rmse = i, rmse
-        elif i - best >= patience:
-            return best + 1, i + 1
-    return best + 1, len(curve)
+def _assembled(trees: list, weights: list[float], spark: SparkSession) -> GBTRegressionModel:
+    """The trees as one MLlib boosted model."""
+    context = spark.sparkContext
+    jvm, gateway = context._jvm, context._gateway
+    java_trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
+    java_weights = gateway.new_array(jvm.double, len(trees))
+    for i, (tree, weight) in enumerate(zip(trees, weights)):
+        java_trees[i], java_weights[i] = tree._java_obj, weight
+    java = jvm.org.apache.spark.ml.regression.GBTRegressionModel(
+        f"GBTRegressionModel_{uuid.uuid4().hex[:12]}", java_trees, java_weights)
+    java.setFeaturesCol(FEATURES_VECTOR)
+    java.setPredictionCol(PREDICTION)
+    return GBTRegressionModel(java)
+
+
+def boost(settings: BoostSettings, train: DataFrame, val: DataFrame | None = None,
+          patience: int = PATIENCE) -> Boosted:
+    """Boosted trees on the unscaled features of train.
+
+    With val, training stops after `patience` rounds without a better RMSE on it and keeps
+    the best round; otherwise all n_estimators rounds are grown.
+    """
+    prepared = fit(Pipeline(stages=feature_stages()), train)
+    rows = prepared.transform(train).withColumn("held", F.lit(False))
+    if val is not None:
+        rows = rows.unionByName(prepared.transform(val).withColumn("held", F.lit(True)))
+    # Rebalancing gives a small table few partitions, so that a round is not all scheduling.
+    rows = rows.select(FEATURES_VECTOR, LABEL_COL, "held", F.lit(0.0).alias("margin")).hint("rebalance").checkpoint()
+    trees, weights, curve, best = [], [], [], 0
+    for number in range(settings.n_estimators + 1):
+        residuals = rows.where("NOT held").withColumn("residual", F.col(LABEL_COL) - F.col("margin"))
+        tree = settings.tree("residual", number).fit(residuals).trees[0]
+        weight = settings.learning_rate if number else 1.0
+        trees.append(tree)
+        weights.append(weight)
+        rows = tree.setPredictionCol("step").setFeaturesCol(FEATURES_VECTOR).transform(rows).select(
+            FEATURES_VECTOR, LABEL_COL, "held", (F.col("margin") + weight * F.col("step")).alias("margin"))
+        if number % CHECKPOINT_ROUNDS == 0:
+            rows = rows.checkpoint()
+        if val is not None and number:
+            mse = rows.where("held").agg(F.avg((F.col(LABEL_COL) - F.col("margin")) ** 2)).first()[0]
+            curve.append(math.sqrt(mse) if mse is not None else math.inf)
+            if curve[-1] < curve[best]:
+                best = len(curve) - 1
+            if len(curve) - 1 - best >= patience:
+                break
+    kept = best + 2 if val is not None else len(trees)
+    model = _assembled(trees[:kept], weights[:kept], train.sparkSession)
+    return Boosted(PipelineModel([*prepared.stages, model]), curve, best + 1)
 
 
 @dataclass(frozen=True)
 class Trial:
     trial: int
     settings: BoostSettings
-    best_round: int
-    stop_round: int
-    val_rmse: float
+    boosted: Boosted
+
+    @property
+    def val_rmse(self) -> float:
+        return self.boosted.curve[self.boosted.best_round - 1]
 
 
 def sample_settings(rng: random.Random, space=SEARCH_SPACE, seed: int = 48) -> BoostSettings:
-    values = {}
-    for name, dom in space.items():
-        if isinstance(dom, list):
-            values[name] = rng.choice(dom)
-        else:
-            values[name] = rng.randint(dom[0], dom[1])
-    return BoostSettings(seed=seed, **values)
-
-
-def run_trial(number: int, settings: BoostSettings, train: DataFrame, val: DataFrame,
-              patience: int = PATIENCE) -> Trial:
-    model = fit(boosted_pipeline(settings), train)
-    curve = validation_curve(model, val)
-    best, stop = patience_stop(curve, patience)
-    return Trial(number, settings, best, stop, curve[best - 1])
-
-
-def search(train: DataFrame, val: DataFrame, n_trials: int = 50, seed: int = 48,
-           space=SEARCH_SPACE, parallelism: int = 4, patience: int = PATIENCE,
-           max_rounds: int | None = None) -> list[Trial]:
-    """Seeded random search; trials run as concurrent Spark jobs on cached splits.
-
-    max_rounds, when set, caps every trial's number of rounds; the sampled
-    settings are otherwise unchanged, so a capped search is a prefix-truncated
-    version of the full one.
-    """
+    draw = lambda domain: rng.choice(domain) if isinstance(domain, list) else rng.randint(*domain)
+    return BoostSettings(seed=seed, **{name: draw(domain) for name, domain in space.items()})
+
+
+def search(train: DataFrame, val: DataFrame, n_trials: int = 50, seed: int = 48, space=SEARCH_SPACE,
+           parallelism: int = 4, patience: int = PATIENCE) -> list[Trial]:
+    """Seeded random search; every trial trains until its rounds or its patience end."""
     rng = random.Random(seed)
-    plans = [sample_settings(rng, space) for _ in range(n_trials)]
-    if max_rounds:
-        plans = [replace(p, n_estimators=min(p.n_estimators, max_rounds)) for p in plans]
-    train, val = train.cache(), val.cache()
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        trials = list(pool.map(lambda it: run_trial(it[0], it[1], train, val, patience),
-                               enumerate(plans)))
-    return trials
+    plans = [sample_settings(rng, space, seed) for _ in range(n_trials)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(lambda plan: Trial(plan[0], plan[1], boost(plan[1], train, val, patience)),
+                             enumerate(plans)))
+
+
+SETTING_COLUMNS = {"n_estimators": "int", "learning_rate": "double", "max_depth": "int", "num_leaves": "int",
+                   "min_child_samples": "int", "colsample_bytree": "double", "subsample": "double"}
 
 
 def trial_table(spark: SparkSession, trials: list[Trial]) -> DataFrame:
-    rows = []
-    for t in trials:
-        s = asdict(t.settings)
-        rows.append((t.trial, s["n_estimators"], float(s["learning_rate"]), s["max_depth"],
-                     s["num_leaves"], s["min_child_samples"], float(s["colsample_bytree"]),
-                     float(s["subsample"]), t.best_round, t.stop_round, float(t.val_rmse)))
-    schema = ("trial int, n_estimators int, learning_rate double, max_depth int, num_leaves int, "
-              "min_child_samples int, colsample_bytree double, subsample double, best_round int, "
-              "stop_round int, val_rmse double")
-    return spark.createDataFrame(rows, schema)
+    """Settings, best and last round and validation RMSE of every trial."""
+    assert set(SETTING_COLUMNS) <= {f.name for f in fields(BoostSettings)}
+    casts = {"int": int, "double": float}
+    rows = [(t.trial, *[casts[kind](getattr(t.settings, name)) for name, kind in SETTING_COLUMNS.items()],
+             t.boosted.best_round, len(t.boosted.curve), t.val_rmse) for t in trials]
+    columns = ", ".join(f"{name} {kind}" for name, kind in SETTING_COLUMNS.items())
+    return spark.createDataFrame(rows, f"trial int, {columns}, best_round int, stop_round int, val_rmse double")
 
 
 def best_trial(trials: list[Trial]) -> Trial:
-    """Lowest validation RMSE, ties to the earlier trial."""
-    return min(trials, key=lambda t: (t.val_rmse, t.trial))
-
+    """Lowest validation RMSE, ties to the earlier trial.
 
-def refit_best(trials: list[Trial], train: DataFrame) -> PipelineModel:
-    """Refit the best trial's settings on train only, stopped at its best round."""
-    b = best_trial(trials)
-    return fit(boosted_pipeline(replace(b.settings, n_estimators=b.best_round)), train)
+    Its model was fitted on train only and stopped at its best round, so it is the refit.
+    """
+    return min(trials, key=lambda t: (t.val_rmse, t.trial))

@@ -16,11 +16,11 @@ and lasso regParam = alpha.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,18 +29,14 @@ from ledgerflow.operators.features import FEATURE_COLS, LABEL_COL
 SEED = 48
 FEATURES_VECTOR = "features"
 PREDICTION = "prediction"
+BALANCE_COL = "initial_balance"
 
 
-def assembler(columns=FEATURE_COLS, skip_nulls: bool = True) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(columns), outputCol=FEATURES_VECTOR,
-                           handleInvalid="skip" if skip_nulls else "keep")
-
-
-def complete_rows(df: DataFrame, columns=FEATURE_COLS) -> DataFrame:
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-    return df.where(cond)
+def feature_stages(columns=FEATURE_COLS) -> list:
+    """Feature vector of any row: a missing opening balance takes the median of the fitted rows."""
+    filled = [f"{c}_filled" if c == BALANCE_COL else c for c in columns]
+    return [Imputer(inputCols=[BALANCE_COL], outputCols=[f"{BALANCE_COL}_filled"], strategy="median"),
+            VectorAssembler(inputCols=filled, outputCol=FEATURES_VECTOR)]
 
 
 def label_stats(train: DataFrame) -> tuple[int, float]:
@@ -64,7 +60,7 @@ def linear_pipeline(kind: str, train: DataFrame, alpha: float = 1.0) -> Pipeline
             raise ValueError(f"unknown linear model {kind!r}")
     est = est.setStandardization(False).setFitIntercept(True).setLabelCol(LABEL_COL) \
         .setFeaturesCol(FEATURES_VECTOR)
-    return Pipeline(stages=[assembler(), est])
+    return Pipeline(stages=[*feature_stages(), est])
 
 
 def coefficient_table(model: PipelineModel, spark) -> DataFrame:
@@ -75,30 +71,26 @@ def coefficient_table(model: PipelineModel, spark) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def random_forest_pipeline(num_trees: int = 100, max_depth: int = 30,
-                           node_memory_mb: int = 32) -> Pipeline:
+def random_forest_pipeline(num_trees: int = 100, max_depth: int = 30, min_leaf_rows: int = 1) -> Pipeline:
     """All features at every split; depth 30 is MLlib's deepest, i.e. unlimited here.
 
-    node_memory_mb bounds the split statistics each task holds per pass, so
-    deep trees grow in more passes instead of exhausting executor memory.
+    With leaves of one row the trees grow with the training rows, and the Spark driver
+    holds them; min_leaf_rows bounds them on large ledgers.
     """
     est = RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=SEED,
-                                featureSubsetStrategy="all", labelCol=LABEL_COL,
-                                featuresCol=FEATURES_VECTOR, maxMemoryInMB=node_memory_mb,
-                                cacheNodeIds=True)
-    return Pipeline(stages=[assembler(), est])
+                                minInstancesPerNode=min_leaf_rows, featureSubsetStrategy="all",
+                                labelCol=LABEL_COL, featuresCol=FEATURES_VECTOR)
+    return Pipeline(stages=[*feature_stages(), est])
 
 
 @dataclass(frozen=True)
 class BoostSettings:
     """Boosted-tree settings in the vocabulary of leaf-wise boosting libraries.
 
-    learning_rate is the shrinkage of a tree fitted to the residual.  MLlib
-    fits each tree to the gradient of (y - F)^2, twice the residual, so its
-    stepSize is learning_rate / 2.  num_leaves has no MLlib counterpart and
-    caps the depth at ceil(log2(num_leaves)); colsample_bytree becomes the
-    per-node feature fraction.  L1 and L2 leaf penalties have no counterpart
-    and are rejected rather than ignored.
+    learning_rate is the shrinkage of a tree fitted to the residual.  num_leaves
+    has no MLlib counterpart and caps the depth at ceil(log2(num_leaves));
+    colsample_bytree becomes the per-node feature fraction.  L1 and L2 leaf
+    penalties have no counterpart and are rejected rather than ignored.
     """
 
     n_estimators: int = 100
@@ -116,24 +108,17 @@ class BoostSettings:
         by_leaves = max(1, math.ceil(math.log2(max(self.num_leaves, 2))))
         return max(1, min(self.max_depth, by_leaves, 30))
 
-    def estimator(self, rounds: int | None = None) -> GBTRegressor:
-        """The MLlib estimator; every 10 rounds its state is checkpointed to the
-        session's checkpoint folder, which bounds the lineage of long boosting
-        runs and lets a lost executor's work be recovered from storage."""
+    def tree(self, label: str, number: int) -> RandomForestRegressor:
+        """The estimator of one round's tree: a forest of one.  Round 0 is the mean alone."""
         if self.reg_alpha or self.reg_lambda:
             raise ValueError("leaf penalties reg_alpha and reg_lambda are not supported by MLlib")
+        est = RandomForestRegressor(numTrees=1, bootstrap=False, seed=self.seed + number, labelCol=label,
+                                    featuresCol=FEATURES_VECTOR, maxDepth=0)
+        if number == 0:
+            return est
         subset = "all" if self.colsample_bytree >= 1.0 else f"{self.colsample_bytree:.2f}"
-        return GBTRegressor(
-            maxIter=rounds or self.n_estimators, stepSize=self.learning_rate / 2.0,
-            maxDepth=self.depth(), minInstancesPerNode=self.min_child_samples,
-            featureSubsetStrategy=subset, subsamplingRate=self.subsample, lossType="squared",
-            seed=self.seed, labelCol=LABEL_COL, featuresCol=FEATURES_VECTOR, cacheNodeIds=True,
-            checkpointInterval=10)
-
-
-def boosted_pipeline(settings: BoostSettings = BoostSettings(), rounds: int | None = None) -> Pipeline:
-    """Boosted regression trees on the unscaled features."""
-    return Pipeline(stages=[assembler(), settings.estimator(rounds)])
+        return est.setMaxDepth(self.depth()).setMinInstancesPerNode(self.min_child_samples) \
+            .setFeatureSubsetStrategy(subset).setSubsamplingRate(self.subsample)
 
 
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:

@@ -42,11 +42,10 @@ def eligible_transactions(accounts: DataFrame, transactions: DataFrame,
 
 def activity_span(transactions: DataFrame) -> DataFrame:
     """Per account seen in the transactions: first and last dates, their gap and all rows."""
-    daily = daily_totals(transactions, keep_null_dates=True)
-    per = daily.groupBy("account_id").agg(
+    per = transactions.groupBy("account_id").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.sum("n_rows").alias("n_rows"))
+        F.count(F.lit(1)).alias("n_rows"))
     return (per.where(F.col("first_date").isNotNull())
             .select("account_id", "first_date", "last_date",
                     days_between("last_date", "first_date").alias("span_days"), "n_rows"))
@@ -115,8 +114,8 @@ def history_validation(accounts: DataFrame, transactions: DataFrame,
     after the update date ('future_transaction'), and more than
     serve_min_history_days from the oldest date to U ('short_history').
     """
-    per = daily_totals(transactions).groupBy("account_id").agg(
-        F.sum("n_rows").alias("n_transactions"),
+    per = transactions.groupBy("account_id").agg(
+        F.count("date").alias("n_transactions"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"))
     joined = account_dim(accounts).join(per, "account_id", "left")

@@ -72,11 +72,9 @@ def duplicate_rows(transactions: DataFrame) -> DataFrame:
 def _key_sides(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per transaction account: its row count and whether it is a known account.
 
-    Rows are first summed per (account, day), which spreads a busy account
-    over many tasks, before the shuffle by account.
+    Each task counts its own rows first, so a busy account is one row per task.
     """
-    daily = daily_totals(transactions, keep_null_dates=True)
-    per = daily.groupBy("account_id").agg(F.sum("n_rows").alias("n_rows"))
+    per = transactions.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_rows"))
     ids = account_dim(accounts).select("account_id", F.lit(True).alias("known"))
     return per.join(ids, "account_id", "left")
 
@@ -134,7 +132,7 @@ def transaction_lookup(transactions: DataFrame, account_id: int, date: str,
     """All rows of one account on one day, optionally with exactly one amount."""
     cond = (F.col("account_id") == F.lit(account_id)) & (F.col("date") == F.lit(date).cast("date"))
     if amount is not None:
-        cond = cond & (F.col("amount") == F.lit(float(amount)))
+        cond = cond & (F.col("amount") == F.lit(float(amount))) & ~F.isnan("amount")
     return transactions.where(cond)
 
 

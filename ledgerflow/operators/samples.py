@@ -21,8 +21,6 @@ from ledgerflow.functions.money import cents_or_null, to_double
 from ledgerflow.operators.features import FEATURE_COLS, LABEL_COL
 from ledgerflow.operators.flows import MONEY_SUMS, period_flow_grid
 
-SAMPLE_KEY = ["account_id", "label_age"]
-SPLITS = ("train", "val", "test")
 
 
 def sliding_samples(accounts: DataFrame, transactions: DataFrame,

@@ -151,7 +151,7 @@ def write_training_set(spark: SparkSession, samples_df: DataFrame, name: str) ->
     """
     out = output_path(spark, name)
     samples_df.write.partitionBy("split").mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*SAMPLE_COLUMNS)
+    return spark.read.schema(samples_df.schema).parquet(out).select(*SAMPLE_COLUMNS)
 
 
 def training_set_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,9 +173,3 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label distribution per split."""
     return samples.label_profile(samples.training_set(*read_ledger(spark, data_dir)))
-
-
-def training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training samples as a lazily evaluated frame, for model jobs."""
-    return samples.training_set(*read_ledger(spark, data_dir)).select(
-        *[F.col(c) for c in SAMPLE_COLUMNS])

@@ -20,21 +20,18 @@ from ledgerflow.operators.features import FEATURE_COLS, LABEL_COL
 from ledgerflow.plans.ledger_jobs import training_set_build
 
 FORECASTER = "outflow_forecaster"
-# Rounds per trial when the search runs as a routine job on one machine;
-# MLlib grows one tree per distributed pass, about a second per round here.
-ROUTINE_MAX_ROUNDS = 20
-ROUTINE_TRIALS = 50
-# Rounds grown before the patience rule picks the best one.
-EARLY_STOPPING_ROUNDS = 300
-EARLY_STOPPING_SETTINGS = R.BoostSettings(n_estimators=EARLY_STOPPING_ROUNDS, learning_rate=0.1,
-                                          max_depth=3, num_leaves=8, min_child_samples=20)
+# The routine search: fewer trials than the full study, with larger steps, which settle
+# in tens of rounds.  Every trial runs until its patience ends.
+ROUTINE_TRIALS, ROUTINE_PATIENCE = 4, 25
+ROUTINE_SPACE = boosting.SEARCH_SPACE | {"n_estimators": [2000], "learning_rate": [0.15, 0.2, 0.3],
+                                         "max_depth": [2, 3, 5]}
+EARLY_STOPPING_SETTINGS = R.BoostSettings(n_estimators=2000, learning_rate=0.3, max_depth=3, num_leaves=8)
 
 
 def splits(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The written training samples by split, cached for repeated fits."""
-    samples = training_set_build(spark, data_dir).cache()
-    return {s: samples.where(F.col("split") == s) for s in ("train", "val", "test")} | {
-        "all": samples}
+    """The written training samples, whole and by split."""
+    samples = training_set_build(spark, data_dir)
+    return {s: samples.where(F.col("split") == s) for s in ("train", "val", "test")} | {"all": samples}
 
 
 def scaled_splits(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -49,7 +46,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _linear(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    train = R.complete_rows(scaled_splits(spark, data_dir)["train"])
+    train = scaled_splits(spark, data_dir)["train"]
     model = R.fit(R.linear_pipeline(kind, train), train)
     return R.coefficient_table(model, spark)
 
@@ -77,8 +74,8 @@ def _predictions(model, df: DataFrame) -> DataFrame:
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 100-tree forest on standardised features, reported on every split."""
     parts = scaled_splits(spark, data_dir)
-    model = R.fit(R.random_forest_pipeline(), R.complete_rows(parts["train"]))
-    preds = _predictions(model, R.complete_rows(parts["all"]))
+    model = R.fit(R.random_forest_pipeline(), parts["train"])
+    preds = _predictions(model, parts["all"])
     return regression_report(preds, LABEL_COL, "prediction", ["split"])
 
 
@@ -86,7 +83,7 @@ def boosted_trees(spark: SparkSession, data_dir: str,
                   settings: R.BoostSettings = R.BoostSettings()) -> DataFrame:
     """Boosted trees on unscaled features with the given settings, reported per split."""
     parts = splits(spark, data_dir)
-    model = R.fit(R.boosted_pipeline(settings), parts["train"])
+    model = boosting.boost(settings, parts["train"]).model
     preds = _predictions(model, parts["all"])
     return regression_report(preds, LABEL_COL, "prediction", ["split"])
 
@@ -96,38 +93,28 @@ def early_stopping(spark: SparkSession, data_dir: str,
                    patience: int = boosting.PATIENCE) -> DataFrame:
     """Validation RMSE per round up to the patience stop, with the best round flagged."""
     parts = splits(spark, data_dir)
-    model = R.fit(R.boosted_pipeline(settings), parts["train"])
-    curve = boosting.validation_curve(model, parts["val"])
-    best, stop = boosting.patience_stop(curve, patience)
-    rows = [(i + 1, float(v), i + 1 == best, i + 1 == stop) for i, v in enumerate(curve[:stop])]
+    grown = boosting.boost(settings, parts["train"], parts["val"], patience)
+    rows = [(i, rmse, i == grown.best_round, i == len(grown.curve)) for i, rmse in enumerate(grown.curve, 1)]
     return spark.createDataFrame(rows, "round int, val_rmse double, best boolean, stopped boolean")
 
 
-def _search(spark, data_dir, n_trials, max_rounds):
+def hyperparameter_search(spark: SparkSession, data_dir: str, n_trials: int = 50) -> DataFrame:
+    """The seeded trial table of the full study: settings, best round and validation RMSE per trial."""
     parts = splits(spark, data_dir)
-    trials = boosting.search(parts["train"], parts["val"], n_trials=n_trials,
-                             max_rounds=max_rounds)
-    return parts, trials
-
-
-def hyperparameter_search(spark: SparkSession, data_dir: str, n_trials: int = ROUTINE_TRIALS,
-                          max_rounds: int | None = ROUTINE_MAX_ROUNDS) -> DataFrame:
-    """The seeded trial table: settings, best round and validation RMSE per trial."""
-    _, trials = _search(spark, data_dir, n_trials, max_rounds)
-    return boosting.trial_table(spark, trials)
+    return boosting.trial_table(spark, boosting.search(parts["train"], parts["val"], n_trials))
 
 
 def train_and_tune(spark: SparkSession, data_dir: str, n_trials: int = ROUTINE_TRIALS,
-                   max_rounds: int | None = ROUTINE_MAX_ROUNDS) -> DataFrame:
-    """Search, refit the best settings on train only, save the forecaster by name.
+                   space: dict = ROUTINE_SPACE, patience: int = ROUTINE_PATIENCE) -> DataFrame:
+    """Search, keep the best settings' model, fitted on train only, and save it by name.
 
     Returns the trial table with the chosen trial flagged.
     """
-    parts, trials = _search(spark, data_dir, n_trials, max_rounds)
-    model = boosting.refit_best(trials, parts["train"])
-    save_model(spark, model, name_for(FORECASTER, data_dir))
-    best = boosting.best_trial(trials).trial
-    return boosting.trial_table(spark, trials).withColumn("chosen", F.col("trial") == best)
+    parts = splits(spark, data_dir)
+    trials = boosting.search(parts["train"], parts["val"], n_trials, space=space, patience=patience)
+    best = boosting.best_trial(trials)
+    save_model(spark, best.boosted.model, name_for(FORECASTER, data_dir))
+    return boosting.trial_table(spark, trials).withColumn("chosen", F.col("trial") == best.trial)
 
 
 def forecaster(spark: SparkSession, data_dir: str):
@@ -166,18 +153,18 @@ MODEL_NAMES = ("linear", "ridge", "lasso", "random_forest", "boosted_trees")
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation R² of the five model families fitted on standardised train features."""
     parts = scaled_splits(spark, data_dir)
-    train = R.complete_rows(parts["train"])
-    val = R.complete_rows(parts["val"])
+    train, val = parts["train"], parts["val"]
     pipelines = {
         "linear": R.linear_pipeline("linear", train),
         "ridge": R.linear_pipeline("ridge", train),
         "lasso": R.linear_pipeline("lasso", train),
         "random_forest": R.random_forest_pipeline(),
-        "boosted_trees": R.boosted_pipeline(R.BoostSettings(n_estimators=100)),
     }
+    models = {name: R.fit(pipeline, train) for name, pipeline in pipelines.items()}
+    models["boosted_trees"] = boosting.boost(R.BoostSettings(n_estimators=100), train).model
     scored = None
-    for name, pipe in pipelines.items():
-        p = R.fit(pipe, train).transform(val).select(
+    for name, model in models.items():
+        p = model.transform(val).select(
             F.lit(name).alias("model"), LABEL_COL, F.col(R.PREDICTION).alias("prediction"))
         scored = p if scored is None else scored.unionByName(p)
     report = regression_report(scored, LABEL_COL, "prediction", ["model"])

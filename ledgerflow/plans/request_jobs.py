@@ -57,7 +57,8 @@ def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per UTC day received and outcome, with resent copies counted."""
     p = request_outcomes(spark, data_dir)
-    per_group = p.groupBy(F.to_date("received_at").alias("received_day"), "reason", "request_id") \
+    received = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("received_at").cast("timestamp_ntz"))
+    per_group = p.groupBy(F.to_date(received).alias("received_day"), "reason", "request_id") \
         .agg(F.count(F.lit(1)).alias("copies"))
     return per_group.groupBy("received_day", "reason").agg(
         F.count(F.lit(1)).alias("requests"), F.sum(F.col("copies") - 1).alias("resent_copies"))

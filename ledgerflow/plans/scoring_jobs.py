@@ -34,9 +34,8 @@ def score_parsed(model: PipelineModel, parsed: DataFrame) -> DataFrame:
     Columns: request_id, received_at, status, reason, predicted_amount.
     """
     judged = requests.with_history_reason(parsed)
-    accepted = judged.where(F.col("reason").isNull())
-    scored = model.transform(requests.features_of(accepted).join(
-        accepted.select("request_id", "received_at"), "request_id")).select(
+    accepted = requests.features_of(judged.where(F.col("reason").isNull()), keep=("received_at",))
+    scored = model.transform(accepted).select(
         "request_id", "received_at", F.lit("accepted").alias("status"),
         F.lit(None).cast("string").alias("reason"),
         F.col(PREDICTION).alias("predicted_amount"))

@@ -38,8 +38,10 @@ def period_flows_stream(spark: SparkSession, data_dir: str, run: str | None = No
         flows.transaction_stream(spark, table_path(data_dir, "bank_transactions")),
         f"{base}/partials", f"{base}/checkpoint")
     q.awaitTermination()
-    return flows.period_flows_from(flows.merged_daily(spark, f"{base}/partials"),
-                                   read_accounts(spark, data_dir))
+    periods = flows.period_flows_from(flows.merged_daily(spark, f"{base}/partials"),
+                                      read_accounts(spark, data_dir))
+    periods.write.mode("overwrite").parquet(f"{base}/periods")
+    return spark.read.schema(periods.schema).parquet(f"{base}/periods")
 
 
 def score_requests_stream(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:

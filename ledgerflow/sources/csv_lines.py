@@ -18,14 +18,14 @@ from ledgerflow.functions.money import MONEY
 ACCOUNT_HEADER = "id,balance,update_date"
 TRANSACTION_HEADER = "account_id,date,amount"
 BYTE_ORDER_MARK = "\ufeff"
-# Commas outside double quotes: followed by an even number of quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field and the comma that ends it.  Commas within quotes belong to the field, also
+# when the closing quote is missing.
+FIELD = r'\G((?:[^",]|"[^"]*(?:"|$))*+),'
+FIELD_MARK = "\x1f"
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-REJECT_REASONS = ("field_count", "bad_id", "bad_date", "bad_number")
-
 
 def _unquote(field: Column) -> Column:
     trimmed = F.trim(field)
@@ -46,8 +46,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     header = F.when(is_accounts, F.lit(ACCOUNT_HEADER)).otherwise(F.lit(TRANSACTION_HEADER))
     step = lines.select("line_id", "file_name", is_accounts.alias("is_accounts"),
                         text.alias("text"), header.alias("header"))
-    step = step.where((F.trim(F.col("text")) != "") & (F.trim(F.col("text")) != F.col("header")))
-    fields = F.split(F.col("text"), FIELD_SEPARATOR)
+    step = step.where((F.trim(F.col("text")) != "") & (F.col("text") != F.col("header")))
+    fields = F.split(F.regexp_replace("text", FIELD, f"$1{FIELD_MARK}"), FIELD_MARK)
     step = step.select("line_id", "file_name", "is_accounts", fields.alias("f"))
     f0, f1, f2 = (_unquote(F.col("f")[i]) for i in range(3))
     # accounts_*.csv: id, balance, update_date; transactions_*.csv: account_id, date, amount

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerflow.config import FlowConfig, DEFAULT_CALENDAR
 from ledgerflow.functions.money import MONEY
@@ -33,9 +32,7 @@ DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 # A calendar date: four-digit year, one- or two-digit month and day.
 DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-
-SCHEMA_REASONS = ("malformed", "missing_field", "bad_value")
-HISTORY_REASONS = ("no_transactions", "future_transaction", "short_history")
+END_OF_BODY = "end of request body"
 
 
 def _present(v: Column) -> Column:
@@ -70,7 +67,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     amount DECIMAL), all typed columns null when schema_reason is set.
     """
     trimmed = F.btrim(F.col("body"), F.lit(WHITE_SPACE))
-    doc = F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(trimmed))
+    # The parser ignores what follows a value, so the body goes into a list whose last
+    # element must turn up right behind it.
+    listed = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(f',"{END_OF_BODY}"]')))
+    doc = F.when(trimmed.startswith("{") & trimmed.endswith("}")
+                 & (F.try_variant_get(listed, "$[1]", "string") == END_OF_BODY),
+                 F.try_variant_get(listed, "$[0]", "variant"))
+    # Of repeated fields the last one counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     step = requests.select("request_id", "received_at", doc.alias("doc"))
     v = F.col("doc")
     items = F.try_variant_get(v, "$.transactions", "array<variant>")
@@ -153,52 +157,35 @@ def flatten(requests: DataFrame, config: FlowConfig = DEFAULT_CALENDAR) -> DataF
         "request_id", "position", "update_date", "balance", "date", "amount")
 
 
-def features_of(parsed: DataFrame, config: FlowConfig = DEFAULT_CALENDAR) -> DataFrame:
-    """The 13 features of each parsed request from its own transactions.
+def features_of(parsed: DataFrame, config: FlowConfig = DEFAULT_CALENDAR, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 13 features of each parsed request from its own transactions, beside the columns to keep.
 
-    Sums are taken inside the row with aggregate() over the transaction
-    array: exact in cents, periods anchored on the request's update date.
+    One pass over the transaction list adds up all sums: exact in cents, periods
+    anchored on the request's update date.
     """
     L, P = config.lookback, config.period_days
-    u = F.col("update_date")
-
-    def cents_of(e):
-        return (e["amount"] * 100).cast("long")
-
-    def age_of(e):
-        return F.floor((F.datediff(u, e["date"]) - config.edge_shift) / P).cast("int")
-
-    def total(pred, part):
-        return F.aggregate(F.col("transactions"), F.lit(0).cast("long"),
-                           lambda acc, e: acc + F.when(pred(e), part(cents_of(e)))
-                           .otherwise(F.lit(0).cast("long")))
-
-    def pos(c):
-        return F.when(c > 0, c).otherwise(F.lit(0).cast("long"))
-
-    def neg(c):
-        return F.when(c < 0, c).otherwise(F.lit(0).cast("long"))
-
-    cols = []
-    for k in range(1, L + 1):
-        cols.append((total(lambda e, k=k: age_of(e) == L - k, pos) / 100.0).alias(f"inflow_{k}"))
-    for k in range(1, L + 1):
-        cols.append((total(lambda e, k=k: age_of(e) == L - k, neg) / 100.0).alias(f"outflow_{k}"))
-    recent = total(lambda e: age_of(e) <= L - 1, lambda c: c)
-    cols.append((((F.col("balance") * 100).cast("long") - recent) / 100.0).alias("initial_balance"))
-    return parsed.select("request_id", *cols)
+    zero = F.lit(0).cast("long")
+    names = [f"in_{k}" for k in range(1, L + 1)] + [f"out_{k}" for k in range(1, L + 1)] + ["recent"]
+
+    def add(sums, entry):
+        cents = F.coalesce((entry["amount"] * 100).cast("long"), zero)
+        age = F.floor((F.datediff(F.col("update_date"), entry["date"]) - config.edge_shift) / P)
+        parts = {f"in_{k}": F.when((age == L - k) & (cents > 0), cents) for k in range(1, L + 1)}
+        parts |= {f"out_{k}": F.when((age == L - k) & (cents < 0), cents) for k in range(1, L + 1)}
+        parts["recent"] = F.when(age <= L - 1, cents)
+        return F.struct(*[(sums[n] + F.coalesce(parts[n], zero)).alias(n) for n in names])
+
+    sums = F.aggregate("transactions", F.struct(*[zero.alias(n) for n in names]), add)
+    step = parsed.select("request_id", *keep, "balance", sums.alias("sums"))
+    return step.select(
+        "request_id", *keep,
+        *[(F.col(f"sums.in_{k}") / 100.0).alias(f"inflow_{k}") for k in range(1, L + 1)],
+        *[(F.col(f"sums.out_{k}") / 100.0).alias(f"outflow_{k}") for k in range(1, L + 1)],
+        (((F.col("balance") * 100).cast("long") - F.col("sums.recent")) / 100.0).alias("initial_balance"))
 
 
 def request_features(requests: DataFrame, config: FlowConfig = DEFAULT_CALENDAR) -> DataFrame:
     """Features of each accepted request, one row per request_id."""
-    return features_of(accepted_requests(requests, config), config)
-
+    judged = with_history_reason(parse_requests(requests), config)
+    return features_of(judged.where(F.col("reason").isNull()), config).dropDuplicates(["request_id"])
 
-REQUEST_FLATTEN_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("position", T.IntegerType()),
-    T.StructField("update_date", T.DateType()),
-    T.StructField("balance", MONEY),
-    T.StructField("date", T.DateType()),
-    T.StructField("amount", MONEY),
-])

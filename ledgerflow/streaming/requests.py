@@ -37,11 +37,13 @@ def start_scoring(stream: DataFrame, model: PipelineModel, out_dir: str, checkpo
     parsed = parse_requests(stream).dropDuplicates(["request_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = score_parsed(model, batch).cache()
+        # Kept, so that parsing and the stream's state run once a batch.
+        batch = batch.persist()
+        scored = score_parsed(model, batch)
         for status in ("accepted", "rejected"):
             scored.where(F.col("status") == status).write.mode("overwrite").parquet(
                 f"{out_dir}/{status}/batch_id={batch_id}")
-        scored.unpersist()
+        batch.unpersist()
 
     writer = parsed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -21,6 +21,9 @@ LINES = [
     ("transactions_a.csv", 9, "account_id,date,amount", None),
     ("transactions_a.csv", 10, "11,2026-06-05,", "ok"),
     ("transactions_a.csv", 11, "11,2026-06-05,", "ok"),
+    ("transactions_a.csv", 12, " account_id,date,amount ", "bad_id"),
+    ("transactions_a.csv", 13, '11,2026-06-03,"-16', "bad_number"),
+    ("transactions_a.csv", 14, '11,2026-06-03,"-16,5', "bad_number"),
 ]
 
 

@@ -109,3 +109,24 @@ def test_features_match_brute_force(spark):
     row = rq.request_features(df).collect()[0]
     got = [row[c] for c in row.__fields__[1:]]
     assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(got, brute_force_features(doc)))
+
+
+def test_edges_of_request_bodies(spark):
+    # Made-up bodies: text after the object, repeated fields, numbers beyond the money type.
+    one = '{"account": {"update_date": "2026-06-30", "balance": %s}, "transactions": [{"amount": -5, "date": "2025-06-01"}]%s}'
+    good = one % ("1.5", "")
+    bodies = {1: good, 2: good + good, 3: good + " x}", 4: " \n" + good + "\t", 5: one % ("2", ', "note": 1, "note": 2'),
+              6: one % ("1e30", ""), 7: good + "," + good}
+    df = spark.createDataFrame([(i, dt.datetime(2026, 7, 1), b) for i, b in bodies.items()],
+                               "request_id long, received_at timestamp, body string")
+    got = {r.request_id: r.reason for r in rq.schema_check(df).collect()}
+    assert got == {1: None, 2: "malformed", 3: "malformed", 4: None, 5: None, 6: None, 7: "malformed"}
+    assert {r.request_id for r in rq.request_features(df).collect()} == {1, 4, 5, 6}
+
+
+def test_fresh_sessions_agree(spark):
+    body = ' {"account": {"update_date": "2026-06-30", "balance": 1}, "transactions": []}'
+    for _ in range(5):
+        df = spark.newSession().createDataFrame([(i, None, body) for i in range(50)],
+                                                "request_id long, received_at timestamp, body string")
+        assert rq.schema_check(df).where("reason IS NULL").count() == 50
