@@ -24,6 +24,8 @@ from ledgerflow.llm.storage import bound, read_corpus, stored
 WINDOW, LEAST_PLAIN = 8, 4
 #: Shares of an item's windows in the document, and of values with one counterpart.
 LEAST_COVERED, LEAST_CONSISTENT = 0.5, 2 / 3
+#: Up to so many benchmark windows, some 40 MB, are sent to all tasks; more are shuffled.
+MOST_SENT = 1_000_000
 
 # Placeholders start with a character for private use, which texts do not hold.
 MARK = "\ue000"
@@ -79,15 +81,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, covered (share of the item's windows) and same (whether all values are equal)."""
     benchmark = benchmark.where("text IS NOT NULL").dropDuplicates(["item_id"])
     items = stored(_benchmark_windows(benchmark), "benchmark_windows").withColumnRenamed("place", "item_place")
-    shared = _windows(docs, "doc_id").join(items, "window").groupBy("doc_id", "item_id").agg(
+    sent = F.broadcast(items) if items.count() <= MOST_SENT else items
+    shared = _windows(docs, "doc_id").join(sent, "window").groupBy("doc_id", "item_id").agg(
         (F.count_distinct("item_place") / F.first("windows")).alias("covered"),
         F.collect_set(F.struct("place", "item_place")).alias("shared")).where(F.col("covered") >= LEAST_COVERED)
     shared = stored(shared, "benchmark_candidates")
     text = F.col("text")
-    compared = shared.join(docs.select("doc_id", text), "doc_id").select(
-        *shared.columns, _words(text).alias("doc_words")).join(benchmark.select("item_id", text), "item_id").select(
-        "doc_id", "item_id", "covered", "shared", "doc_words", _words(text).alias("item_words"),
-        _template(text).alias("item_template")).select("doc_id", "item_id", "covered", _values(F.col("shared")).alias("values"))
+    # Only ids meet the documents, and words are stored before lambdas read them.
+    holders = docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
+    holders = stored(holders.select("doc_id", _words(text).alias("doc_words")), "candidate_words")
+    items = stored(benchmark.select("item_id", _words(text).alias("item_words"), _template(text).alias(
+        "item_template")), "benchmark_words")
+    compared = shared.join(holders, "doc_id").join(items, "item_id").select(
+        "doc_id", "item_id", "covered", _values(F.col("shared")).alias("values"))
     values = F.size(F.array_distinct(F.transform("values", lambda v: F.struct(v["kind"], v["item"]))))
     return compared.where(values >= LEAST_CONSISTENT * F.size("values")).select(
         "doc_id", "item_id", "covered", F.forall("values", lambda v: v["item"] == v["doc"]).alias("same")) \
