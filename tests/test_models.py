@@ -9,7 +9,8 @@ from ledgerflow.models.metrics import regression_report
 from ledgerflow.models.scaling import TrainScaler
 from ledgerflow.models.store import load_model, save_model
 from ledgerflow.operators import samples
-from ledgerflow.operators.features import FEATURE_COLS, LABEL_COL
+from ledgerflow.operators.features import FEATURE_COLS, LABEL_COL, inference_features
+from ledgerflow.plans.scoring_jobs import forecast_accounts
 from ledgerflow.sources.tables import read_ledger
 
 
@@ -17,7 +18,7 @@ from ledgerflow.sources.tables import read_ledger
 def scaled_train(spark, sf001):
     s = samples.training_set(*read_ledger(spark, sf001)).cache()
     scaler = TrainScaler.fit(s.where("split = 'train'"), FEATURE_COLS)
-    train = R.complete_rows(scaler.transform(s.where("split = 'train'"))).cache()
+    train = scaler.transform(s.where("split = 'train'")).dropna().cache()
     pdf = train.select(*FEATURE_COLS, LABEL_COL).toPandas()
     return train, pdf[FEATURE_COLS].to_numpy(), pdf[LABEL_COL].to_numpy()
 
@@ -74,10 +75,43 @@ def test_scaler_ignores_held_out_rows(spark, sf001):
     assert constant.scales[0] == 1.0
 
 
-def test_patience_rule():
-    curve = [5, 4, 3, 3.5, 3.2] + [3.1] * 150
-    assert boosting.patience_stop(curve, patience=100) == (3, 103)
-    assert boosting.patience_stop([3, 2, 1], patience=100) == (3, 3)
+def planted(spark, rows, seed):
+    """Samples whose label depends on two features; some lack a balance."""
+    rng = np.random.default_rng(seed)
+    x = rng.normal(0, 100, (rows, len(FEATURE_COLS)))
+    y = np.where(x[:, 11] < 0, -500.0, -50.0) + 0.5 * x[:, 5] + rng.normal(0, 5, rows)
+    data = [(i, *map(float, r[:-1]), None if i % 7 == 0 else float(r[-1]), float(label)) for i, (r, label) in
+            enumerate(zip(x, y))]
+    return spark.createDataFrame(data, "account_id long, " + ", ".join(f"{c} double" for c in [*FEATURE_COLS, LABEL_COL]))
+
+
+def test_boosting_learns_and_stops_by_patience(spark):
+    train, val = planted(spark, 1500, 1), planted(spark, 500, 2)
+    settings = R.BoostSettings(n_estimators=500, learning_rate=0.5, max_depth=3)
+    grown = boosting.boost(settings, train, val, patience=5)
+    assert len(grown.curve) == grown.best_round + 5 < 500
+    assert min(grown.curve) == grown.curve[grown.best_round - 1] < 60 < 200 < val.toPandas()[LABEL_COL].std()
+    scored = grown.model.transform(val)
+    assert scored.count() == 500 and scored.where("prediction IS NULL").count() == 0
+    report = regression_report(scored, LABEL_COL, "prediction").first()
+    assert report.rmse == pytest.approx(grown.curve[grown.best_round - 1])
+
+
+def test_every_setting_can_be_drawn_and_penalties_are_refused(spark):
+    trials = boosting.search(planted(spark, 300, 3), planted(spark, 100, 4), n_trials=2, patience=2,
+                             space=boosting.SEARCH_SPACE | {"n_estimators": [4]})
+    table = boosting.trial_table(spark, trials).collect()
+    assert [t.trial for t in table] == [0, 1] and all(1 <= t.best_round <= t.stop_round <= 4 for t in table)
+    assert boosting.best_trial(trials).val_rmse == min(t.val_rmse for t in table)
+    with pytest.raises(ValueError):
+        R.BoostSettings(reg_alpha=1.0).tree("y", 1)
+
+
+def test_forest_leaves_can_be_bounded(spark):
+    train = planted(spark, 400, 5)
+    deep, flat = (R.fit(R.random_forest_pipeline(5, min_leaf_rows=n), train).stages[-1] for n in (1, 50))
+    assert deep.totalNumNodes > 5 * flat.totalNumNodes
+    assert R.fit(R.random_forest_pipeline(5), train).transform(train).count() == 400
 
 
 def test_metrics_edges(spark):
@@ -91,10 +125,20 @@ def test_metrics_edges(spark):
 
 def test_boosting_round_trip_is_exact(spark, scaled_train):
     train, _, _ = scaled_train
-    model = R.fit(R.boosted_pipeline(R.BoostSettings(n_estimators=5)), train)
+    model = boosting.boost(R.BoostSettings(n_estimators=5), train).model
     save_model(spark, model, "roundtrip_test")
     save_model(spark, model, "roundtrip_test")
     back = load_model(spark, "roundtrip_test")
     a = model.transform(train).select("account_id", "label_age", F.col("prediction").alias("a"))
     b = back.transform(train).select("account_id", "label_age", F.col("prediction").alias("b"))
     assert a.join(b, ["account_id", "label_age"]).where("a <> b").count() == 0
+
+
+def test_rows_without_a_balance_are_scored(spark, odd):
+    accounts, transactions = read_ledger(spark, odd)
+    data = samples.training_set(accounts, transactions).cache()
+    model = boosting.boost(R.BoostSettings(n_estimators=2), data.where("split = 'train'")).model
+    assert data.where("initial_balance IS NULL").count() > 0
+    assert model.transform(data).where("prediction IS NOT NULL").count() == data.count()
+    forecasts = forecast_accounts(model, accounts, transactions)
+    assert forecasts.where("predicted_amount IS NOT NULL").count() == inference_features(accounts, transactions).count()

@@ -6,7 +6,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from ledgerflow.models import regressors as R
+from ledgerflow.models import boosting, regressors as R
 from ledgerflow.operators import flows, samples
 from ledgerflow.plans.scoring_jobs import score_parsed
 from ledgerflow.sources.requests import distinct_requests
@@ -47,7 +47,7 @@ def test_daily_and_period_streams_survive_restart(spark, sf001, tmp_path):
 def test_scoring_stream_survives_restart(spark, sf001, tmp_path):
     acc, tx = read_ledger(spark, sf001)
     train = samples.training_set(acc, tx).where("split = 'train'")
-    model = R.fit(R.boosted_pipeline(R.BoostSettings(n_estimators=3)), train)
+    model = boosting.boost(R.BoostSettings(n_estimators=3), train).model
     req = read_requests(spark, sf001)
     files = split_into_files(req, str(tmp_path), 3)
     source, out, ckpt = f"{tmp_path}/source", f"{tmp_path}/out", f"{tmp_path}/ckpt"
