@@ -39,6 +39,6 @@ class FlowConfig:
 
 
 DEFAULT_CALENDAR = FlowConfig()
-# The calendar of the original single-machine tool: left-closed periods and a
+# An alternative calendar: left-closed periods and a
 # grid trimmed to the newest occupied period of the table.
 LEFT_CLOSED_CALENDAR = FlowConfig(left_closed=True, trim=True)

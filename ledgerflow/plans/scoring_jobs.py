@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.money import MONEY
 from ledgerflow.models.regressors import PREDICTION
 from ledgerflow.operators import features
-from ledgerflow.plans.model_jobs import forecaster
+from ledgerflow.operators.features import LABEL_COL
+from ledgerflow.plans.model_jobs import forecaster, splits
 from ledgerflow.session import output_path
 from ledgerflow.sources import requests
-from ledgerflow.sources.tables import read_ledger, read_requests
+from ledgerflow.sources.tables import read_accounts, read_ledger, read_requests
 
 
 def forecast_accounts(model: PipelineModel, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -61,3 +66,49 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = [spark.read.parquet(f"{out}/{s}") for s in ("accepted", "rejected")]
     return tables[0].unionByName(tables[1]).select("request_id", "status", "reason",
                                                    "predicted_amount")
+
+
+def account_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose forecast outflow exceeds their closing balance, with the amount missing.
+
+    An account without a balance cannot be judged and is left out.
+    """
+    balance = F.col("balance").cast(MONEY)
+    accounts = read_accounts(spark, data_dir).where("balance IS NOT NULL AND NOT isnan(balance)").select(
+        F.col("id").alias("account_id"), "update_date", balance.alias("balance"))
+    shortfall = -F.col("predicted_amount") - F.col("balance").cast("double")
+    return accounts.join(batch_forecast(spark, data_dir), "account_id").withColumn(
+        "shortfall", shortfall).where("shortfall > 0").select(
+        "account_id", "update_date", "balance", "predicted_amount", "shortfall")
+
+
+def value_at_share(values: DataFrame, column: str, share: Decimal) -> float | None:
+    """The smallest value such that at least this share of all values are no larger.
+
+    The values are sorted over many tasks; only the number of rows of each sorted
+    partition reaches the Spark driver.
+    """
+    path = output_path(values.sparkSession, "sorted_values")
+    values.select(column).orderBy(column).withColumn("place", F.monotonically_increasing_id()).write.parquet(path)
+    ordered = values.sparkSession.read.schema(f"{column} double, place long").parquet(path)
+    sizes = ordered.groupBy(F.shiftright("place", 33).alias("part")).count().orderBy("part").collect()
+    rank = math.ceil(share * sum(r["count"] for r in sizes))
+    for part in sizes:
+        if rank <= part["count"]:
+            return ordered.where(F.col("place") == (part["part"] << 33) + rank - 1).first()[0]
+        rank -= part["count"]
+    return None
+
+
+def prediction_intervals(spark: SparkSession, data_dir: str, lower: Decimal = Decimal("0.1"),
+                         upper: Decimal = Decimal("0.9")) -> DataFrame:
+    """Every account's forecast with bounds from the saved model's errors on the validation split."""
+    model = forecaster(spark, data_dir)
+    val = splits(spark, data_dir)["val"]
+    errors = model.transform(val).select((F.col(LABEL_COL) - F.col(PREDICTION)).alias("error"))
+    bounds = {name: value_at_share(errors, "error", share) for name, share in (("lower", lower), ("upper", upper))}
+    return batch_forecast(spark, data_dir).select(
+        "account_id", "predicted_amount",
+        *[(F.col("predicted_amount") + F.lit(bound).cast("double")).alias(f"{name}_amount")
+          for name, bound in bounds.items()],
+        F.lit(val.count()).cast("long").alias("n_residuals"))
