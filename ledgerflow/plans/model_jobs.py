@@ -22,10 +22,10 @@ from ledgerflow.plans.ledger_jobs import training_set_build
 FORECASTER = "outflow_forecaster"
 # The routine search: fewer trials than the full study, with larger steps, which settle
 # in tens of rounds.  Every trial runs until its patience ends.
-ROUTINE_TRIALS, ROUTINE_PATIENCE = 4, 25
-ROUTINE_SPACE = boosting.SEARCH_SPACE | {"n_estimators": [2000], "learning_rate": [0.15, 0.2, 0.3],
-                                         "max_depth": [2, 3, 5]}
-EARLY_STOPPING_SETTINGS = R.BoostSettings(n_estimators=2000, learning_rate=0.3, max_depth=3, num_leaves=8)
+ROUTINE_TRIALS, ROUTINE_PATIENCE = 3, 10
+ROUTINE_SPACE = boosting.SEARCH_SPACE | {"n_estimators": [2000], "learning_rate": [0.3, 0.4, 0.5],
+                                         "max_depth": [2, 3, 4]}
+EARLY_STOPPING_SETTINGS = R.BoostSettings(n_estimators=2000, learning_rate=0.5, max_depth=3, num_leaves=8)
 
 
 def splits(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
