@@ -38,8 +38,8 @@ PLACES, CHUNK, MOST_ERRORS = 40, 5, 15
 LEAST_PERCENT = 85
 #: One 64-bit integer for each chunk, with a byte for each of its places.
 SIGNATURE = [f"s{i}" for i in range(PLACES // CHUNK)]
-#: Buckets beyond this size are compared in parts of this size.
-PART = 512
+#: Buckets of more than FEW members are compared within tasks, in parts of PART members.
+FEW, PART = 128, 512
 
 _MINIMA = np.random.default_rng(7).integers(1, 1 << 63, PLACES, dtype=np.uint64) | np.uint64(1)
 
@@ -187,14 +187,14 @@ def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     shared = keys.groupBy("key").agg(F.count("rep").alias("members")).where("members > 1")
     met = stored(keys.join(shared, "key"), "bucket_members")
 
-    few = met.where(F.col("members") <= PART).join(classes, "rep")
+    few = met.where(F.col("members") <= FEW).join(classes, "rep")
     meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.rep") < F.col("y.rep"))
     alike = 100 * F.least("x.n_shingles", "y.n_shingles") >= \
         LEAST_PERCENT * F.greatest("x.n_shingles", "y.n_shingles")
     pairs = stored(few.alias("x").join(few.alias("y"), meet & alike & _meet_first()).select(
         F.col("x.rep").alias("a"), F.col("y.rep").alias("b")), "candidate_pairs")
 
-    many = met.where(F.col("members") > PART)
+    many = met.where(F.col("members") > FEW)
     needed = pairs.select(F.explode(F.array("a", "b")).alias("rep")).unionByName(many.select("rep"))
     sets = stored(docs.select(F.col("doc_id").alias("rep"), "text").join(
         needed.distinct(), "rep").mapInArrow(_shingled, "rep long, shingles binary"), "shingle_sets")
