@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, sf_dir) and returns a DataFrame.  Between stages the
 result is written to the cluster's shared folder and read again, so a lost executor
-never costs more than one stage.  All stages but the last return the columns of docs.
+never costs more than one stage.  All stages but the last return the columns of docs; the
+last returns the mix, whose rows are pieces of documents.
 """
 
 from __future__ import annotations
@@ -41,9 +42,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their size, their source's size and target, and the words that the mix takes."""
-    shares = source_mixing.mix_shares(docs)
-    return docs.drop(*shares.columns[1:]).join(shares, "doc_id")
+    """The pieces of documents that the mix takes, in its order, with their texts."""
+    return source_mixing.mixed_texts(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [
@@ -56,8 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a corpus folder."""
+    """Apply all stages to the documents of a corpus folder.
+
+    The last stage's result is not stored, since reading it back would lose its order.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *before, (_, last) = STAGES
+    for name, stage in before:
         docs = stored(stage(spark, docs, sf_dir), f"pipeline_{name}")
-    return docs
+    return last(spark, docs, sf_dir)

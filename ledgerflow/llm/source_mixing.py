@@ -17,9 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.storage import read_corpus, stored
+from ledgerflow.llm.storage import bound, read_corpus, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: A word with the white space behind it, and for the first word also that before it.
+SPACED_WORD = r"(?:\A[\x20\x09-\x0D]++)?[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
 #: Words of the mix for each word of the input, and the most that a source is repeated.
@@ -95,9 +97,9 @@ def slot_schedule(spark: SparkSession, targets: DataFrame, slots: int) -> DataFr
 
 
 def shuffled_pieces(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """source, block, doc_id, begin and words: the part of a document within a block.
+    """source, block, place, doc_id, begin and words: the part of a document within a block.
 
-    begin counts from the document's first word.  Places in a source's stream are
+    begin counts from the document's first word, place from the block's.  Places in a source's stream are
     running sums in hash order, taken within 4,096 ranges of the hash and over their
     totals, so that a source with most of the documents still spreads over many tasks.
     """
@@ -117,18 +119,38 @@ def shuffled_pieces(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     cut = placed.withColumn("stop", stop).where("start < stop").select("*", F.explode(F.expr(
         f"sequence(start div {BLOCK_WORDS}, (stop - 1) div {BLOCK_WORDS})")).alias("block"))
     first = F.greatest("start", F.col("block") * BLOCK_WORDS)
-    return cut.select("source", "block", "doc_id", (first - F.col("start")).alias("begin"), (
+    return cut.select("source", "block", (first - F.col("block") * BLOCK_WORDS).alias("place"), "doc_id", (first - F.col("start")).alias("begin"), (
         F.least(F.col("stop"), (F.col("block") + 1) * BLOCK_WORDS) - first).alias("words"))
 
 
 def mixed_sources(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """The mix: slot, source, doc_id, begin and words of every piece, in order of slot."""
+    """The mix: slot, place, source, doc_id, begin and words of every piece; slot and place order them."""
     wanted = sizes.agg(F.sum("size")).first()[0] or 0
     slots = -(-int(SHARE * wanted) // BLOCK_WORDS)
     schedule = slot_schedule(sizes.sparkSession, targets, slots)
     return shuffled_pieces(sizes, targets).alias("p").join(schedule.alias("s"), F.expr(
         "p.source <=> s.source AND p.block = s.block")).select(
-        "slot", "p.source", "doc_id", "begin", "words")
+        "slot", "place", "p.source", "doc_id", "begin", "words")
+
+
+def mixed_texts(docs: DataFrame) -> DataFrame:
+    """The mix as text: slot, place, begin, words and the columns of docs, in order of slot and place.
+
+    text is the piece's part of the document, with its white space.  A document that
+    the mix takes twice appears twice, one that it does not take is absent.
+    """
+    sizes = stored(document_sizes(docs), "document_sizes")
+    targets = stored(source_targets(sizes), "source_targets")
+    place = ["slot", "place", "begin", "words"]
+    pieces = mixed_sources(sizes, targets).groupBy("doc_id").agg(F.collect_list(F.struct(*place)).alias("pieces"))
+
+    def cut(words):
+        return F.transform("pieces", lambda p: F.struct(*[p[c].alias(c) for c in place], F.array_join(F.slice(
+            words, (p["begin"] + 1).cast("int"), p["words"].cast("int")), "").alias("text")))
+    others = [c for c in docs.columns if c not in (*place, "text")]
+    return docs.select(*others, "text").join(pieces, "doc_id").select(*others, F.explode(bound(
+        F.regexp_extract_all("text", F.lit(SPACED_WORD), 0), cut)).alias("piece")).select(
+        "piece.slot", "piece.place", *others, "piece.begin", "piece.words", "piece.text").orderBy("slot", "place")
 
 
 def mix_shares(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,10 @@
 import random
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerflow.llm import source_mixing
 from tests.llm.texts import frame, odd_texts, sentence
 
 QUESTION = "the quick clever fox of the north jumped over seven lazy dogs near a frozen river bank"
@@ -13,8 +17,18 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     docs = frame(spark, texts)
     spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    rows = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()
-    assert sorted(r.doc_id for r in rows) == sorted(clean)
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == sorted(clean)
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    taken = {r.doc_id: r.taken for r in source_mixing.mix_shares(kept).collect()}
+    words = Counter()
+    for r in rows:
+        assert r.text.split() == clean[r.doc_id].split()[r.begin:r.begin + r.words] and r.n_chars == len(r.text)
+        words[r.doc_id] += r.words
+    assert words == {i: n for i, n in taken.items() if n} and len(words) < len(clean)
+    assert [(r.slot, r.place) for r in rows] == sorted((r.slot, r.place) for r in rows)
 
 
 def test_stages_take_odd_and_empty_tables(spark, tmp_path):
@@ -24,4 +38,5 @@ def test_stages_take_odd_and_empty_tables(spark, tmp_path):
         for name, stage in corpus_pipeline.STAGES[:-1]:
             result = stage(spark, some, str(tmp_path))
             assert result.columns == some.columns and result.count() <= some.count(), name
-        assert corpus_pipeline.mixed(spark, some, str(tmp_path)).count() == some.count()
+        taken = source_mixing.mix_shares(some).agg(F.sum("taken")).first()[0]
+        assert corpus_pipeline.mixed(spark, some, str(tmp_path)).agg(F.sum("words")).first()[0] == taken

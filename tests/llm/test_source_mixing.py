@@ -60,6 +60,16 @@ def test_every_stretch_of_the_mix_holds_the_sources_in_proportion(spark):
             assert share == pytest.approx(t.target / whole, abs=0.03)
 
 
+def test_pieces_of_a_document_join_to_its_text(spark):
+    rng = random.Random(8)
+    texts = {i: f" \n{sentence(rng, 700)}\n\n{sentence(rng, 900)}\t " for i in range(1, 31)}
+    length = defaultdict(int)
+    for r in source_mixing.mixed_texts(frame(spark, texts)).where("source = 'a'").collect():
+        assert len(r.text.split()) == r.words and r.text in texts[r.doc_id]
+        length[r.doc_id] += len(r.text)
+    assert length == {i: 2 * len(t) for i, t in texts.items() if i % 3 == 1}
+
+
 def test_empty_and_wordless_tables(spark):
     assert source_mixing.mix_shares(frame(spark, {1: "a"}).limit(0)).count() == 0
     assert [r.taken for r in source_mixing.mix_shares(frame(spark, {1: None, 2: " "})).collect()] == [0, 0]
