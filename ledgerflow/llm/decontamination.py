@@ -6,7 +6,8 @@ window of eight template words is hashed and joined with the windows of the benc
 A document that holds at least half of an item's windows is compared with it word by
 word: where the templates have placeholders, the same value of the item must stand for
 the same value in the document, as it does in a copy and in a question with new
-parameters, but not in text that only happens to share a pattern.
+parameters, but not in text that only happens to share a pattern.  A document may hold
+an item several times with different values, so every occurrence is judged on its own.
 
 Items of fewer than eight words cannot be told from ordinary phrases and match nothing,
 like null and empty texts.  Windows with fewer than four plain words are left out.  An item that
@@ -68,13 +69,26 @@ def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
 
 def _values(shared: Column) -> Column:
-    """Pairs of the item's and the document's value at every placeholder of the shared windows."""
+    """item_place and values of the shared windows: pairs of the item's and the document's value at placeholders."""
     def at_window(w):
-        return F.filter(F.transform(F.sequence(F.lit(1), F.lit(WINDOW)), lambda i: F.struct(
+        values = F.filter(F.transform(F.sequence(F.lit(1), F.lit(WINDOW)), lambda i: F.struct(
             F.get("item_template", w["item_place"] + i - 1).alias("kind"),
             F.lower(F.get("item_words", w["item_place"] + i - 1)).alias("item"),
             F.lower(F.get("doc_words", w["place"] + i - 1)).alias("doc"))), lambda v: v["kind"].startswith(MARK))
-    return F.array_distinct(F.flatten(F.transform(shared, at_window)))
+        return F.struct((w["place"] - w["item_place"]).alias("shift"), w["item_place"].alias("item_place"),
+                        values.alias("values"))
+    return F.transform(shared, at_window)
+
+
+def _occurrences(shift: Column, length: Column) -> Column:
+    """The occurrences that a shared window may belong to, by its shift from item to document.
+
+    Windows of a plain copy have one shift.  Added or missing words change it on the way,
+    so ranges as long as the item count too, in two grids half a range apart, and so does
+    the whole document, over which an item can be scattered.
+    """
+    groups = (shift, F.floor(shift / length), F.floor(shift / length + 0.5), F.lit(0))
+    return F.array(*[F.struct(F.lit(i).alias("grid"), g.cast("long").alias("at")) for i, g in enumerate(groups)])
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -83,7 +97,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stored(_benchmark_windows(benchmark), "benchmark_windows").withColumnRenamed("place", "item_place")
     sent = F.broadcast(items) if items.count() <= MOST_SENT else items
     shared = _windows(docs, "doc_id").join(sent, "window").groupBy("doc_id", "item_id").agg(
-        (F.count_distinct("item_place") / F.first("windows")).alias("covered"),
+        (F.count_distinct("item_place") / F.first("windows")).alias("covered"), F.first("windows").alias("windows"),
         F.collect_set(F.struct("place", "item_place")).alias("shared")).where(F.col("covered") >= LEAST_COVERED)
     shared = stored(shared, "benchmark_candidates")
     text = F.col("text")
@@ -93,11 +107,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stored(benchmark.select("item_id", _words(text).alias("item_words"), _template(text).alias(
         "item_template")), "benchmark_words")
     compared = shared.join(holders, "doc_id").join(items, "item_id").select(
-        "doc_id", "item_id", "covered", _values(F.col("shared")).alias("values"))
+        "doc_id", "item_id", "covered", "windows", F.explode(_values(F.col("shared"))).alias("w"))
+    occurrences = compared.select("*", F.explode(_occurrences(
+        F.col("w.shift"), F.col("windows") + WINDOW - 1)).alias("occurrence")) \
+        .groupBy("doc_id", "item_id", "covered", "windows", "occurrence").agg(
+        F.size(F.collect_set("w.item_place")).alias("found"),
+        F.array_distinct(F.flatten(F.collect_set("w.values"))).alias("values")) \
+        .where(F.col("found") >= LEAST_COVERED * F.col("windows"))
     values = F.size(F.array_distinct(F.transform("values", lambda v: F.struct(v["kind"], v["item"]))))
-    return compared.where(values >= LEAST_CONSISTENT * F.size("values")).select(
-        "doc_id", "item_id", "covered", F.forall("values", lambda v: v["item"] == v["doc"]).alias("same")) \
-        .dropDuplicates(["doc_id", "item_id"])
+    return occurrences.where(values >= LEAST_CONSISTENT * F.size("values")).groupBy("doc_id", "item_id").agg(
+        F.max("covered").alias("covered"),
+        F.max(F.forall("values", lambda v: v["item"] == v["doc"])).alias("same"))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,15 @@ def test_inconsistent_values_do_not_match(spark):
     assert matches(spark, {1: text, 2: item.replace("4", "9")}, {5: item}) == {(2, 5): False}
 
 
+def test_every_occurrence_is_judged_on_its_own(spark):
+    first = "Yesterday Anna walked 12 km to the old market and bought 4 pears for Tom, then 12 plums for Anna."
+    second = "Yesterday Eve walked 31 km to the old market and bought 8 pears for Bob, then 31 plums for Eve."
+    longer = second.replace("the old market", "the old and crowded market")
+    third = first.replace("12", "57").replace("Anna", "Ida").replace("Tom", "Max").replace("4", "6")
+    texts = {1: f"{first} {QUESTION} {second}", 2: f"{first} {second} {third}", 3: f"{third} {longer} {first}"}
+    assert matches(spark, texts, {7: QUESTION}) == {(1, 7): True, (2, 7): False, (3, 7): False}
+
+
 def test_repeated_items_and_empty_tables(spark):
     twice = spark.createDataFrame([(7, QUESTION), (7, QUESTION)], "item_id long, text string")
     docs = frame(spark, {1: QUESTION + " " + QUESTION})
