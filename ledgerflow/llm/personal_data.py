@@ -3,7 +3,7 @@
 Patterns propose spans; validators (octet range, digit count, Luhn, mod 97)
 confirm them; words near a span raise its score.  E-mail addresses, IP
 addresses, card and phone numbers with a confirmed form are always reported.
-IBANs need a valid mod-97 remainder.  Social security numbers have no checksum,
+IBANs have their country's length and need a valid mod-97 remainder.  Social security numbers have no checksum,
 so they need a context word nearby.
 
 Offsets count code points and ends are exclusive.  A null or empty text has no
@@ -69,6 +69,23 @@ def _mod97(match: Column) -> Column:
         F.length(code).between(15, 34), remainder(code) == 1).otherwise(False))
 
 
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_pattern() -> str:
+    """As many characters as the country's IBANs have, so that words behind one stay out; else any run."""
+    known = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}+"
+                     for length, countries in IBAN_LENGTHS.items())
+    any_run = r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{known}|{any_run})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data.
@@ -97,7 +114,7 @@ KINDS = (
          r"[0-9][\x20-]?[0-9]", _luhn, 0.8, r"card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          r"\+[0-9]", _phone_length, 0.7, r"phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    Kind("iban", _iban_pattern(),
          r"[A-Z]{2}[0-9]{2}", _mod97, 0.9, r"iban|bank|account|konto|compte|cuenta"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          r"[0-9]-[0-9]", None, 0.3, r"ssn|social security|tax id"),

@@ -40,6 +40,15 @@ def test_base_kinds_equal_plain_search(spark):
     assert got[27] == got[28] == []
 
 
+def test_ibans_before_capitals_and_digits(spark):
+    # Made up for the test, from the usual specimen numbers.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    texts = dict(enumerate([f"{german} BIC COBADEFF", f"to {german} Please pay", f"{german} 12 May", f"{german} {british} A",
+                            f"{german.replace(' ', '')} X", f"{german}1 BIC"]))
+    got = {r.doc_id: [s.match for s in r.spans if s.kind == "iban"] for r in find_personal_data(frame(spark, texts)).collect()}
+    assert got == {0: [german], 1: [german], 2: [german], 3: [german, british], 4: [german.replace(" ", "")], 5: []}
+
+
 def test_checksums_and_context(spark):
     spans = {r.doc_id: [s.match for s in r.spans] for r in find_personal_data(frame(spark, CASES)).collect()}
     assert spans[24] == ["GB82 WEST 1234 5698 7654 32"]
