@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from ledgerflow.llm import decontamination, language, line_dedup, near_dedup, source_mixing
 from ledgerflow.llm.storage import read_corpus, stored
 
+#: The similarity from which on documents count as copies of each other.
+COPY_PERCENT = 80
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear; those without letters or between languages go."""
@@ -31,7 +34,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near duplicates."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id")
+    kept = near_dedup.near_duplicates(docs, COPY_PERCENT).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 

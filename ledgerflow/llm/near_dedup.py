@@ -3,10 +3,11 @@
 A document's set holds its distinct five-word shingles.  Its signature keeps eight
 bits of each of 40 minimum hashes, so two signatures differ in about the share of
 places by which the sets differ.  The places are split into eight chunks of five.
-If two signatures differ in at most 15 places, some chunk has at most one error;
-leaving out each place of a chunk in turn enumerates those errors, and both documents
-meet under the key of the remaining four places.  A pair at similarity 0.85 stays
-within 15 places in about 9,999 of 10,000 cases, a closer one almost always.  Pairs
+If two signatures differ in at most 15 places, some chunk has at most one error, and
+with a few more errors one nearly always has; leaving out each place of a chunk in turn
+enumerates those errors, and both documents meet under the key of the remaining four
+places.  The number of errors allowed follows from the least similarity: a pair exactly
+there stays within it in about 9,999 of 10,000 cases, a closer one almost always.  Pairs
 that meet are confirmed on their full sets.
 
 Documents with equal sets are joined beforehand and take part once.  A bucket with
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -34,8 +36,9 @@ from ledgerflow.llm import text_arrays
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.storage import read_corpus, stored
 
-PLACES, CHUNK, MOST_ERRORS = 40, 5, 15
-LEAST_PERCENT = 85
+PLACES, CHUNK = 40, 5
+#: The least similarity of near duplicates where none is given, and the share of pairs there that may be missed.
+LEAST_PERCENT, MOST_MISSED = 85, 1.5e-4
 #: One 64-bit integer for each chunk, with a byte for each of its places.
 SIGNATURE = [f"s{i}" for i in range(PLACES // CHUNK)]
 #: Buckets of more than FEW members are compared within tasks, in parts of PART members.
@@ -44,6 +47,18 @@ FEW, PART = 128, 512
 _MINIMA = np.random.default_rng(7).integers(1, 1 << 63, PLACES, dtype=np.uint64) | np.uint64(1)
 
 
+def most_errors(percent: int) -> int:
+    """Places at which signatures of sets with this similarity differ at the most, but for MOST_MISSED of them."""
+    differ = 1 - percent / 100
+    beyond, errors = 0.0, PLACES
+    while errors:
+        beyond += comb(PLACES, errors) * differ**errors * (1 - differ)**(PLACES - errors)
+        if beyond > MOST_MISSED:
+            break
+        errors -= 1
+    return errors
+
+
 def _signature(shingles: np.ndarray) -> np.ndarray:
     """Eight bits of each minimum, packed by chunk."""
     least = np.full(PLACES, np.iinfo(np.uint64).max)
@@ -109,18 +124,18 @@ def _errors(chunk: str) -> Column:
     return F.bit_count(different.bitwiseAND(F.lit(0x0101010101010101)))
 
 
-def _meet_first() -> Column:
+def _meet_first(percent: int) -> Column:
     """Whether x and y are close enough and this is the lowest key under which they meet."""
     number = F.shiftright("x.key", 32)
     chunk, left_out = F.floor(number / CHUNK), number % CHUNK
     first = F.coalesce(*[F.when(_errors(s) < 2, 2 * i + _errors(s)) for i, s in enumerate(SIGNATURE)])
-    return (sum(map(_errors, SIGNATURE), F.lit(0)) <= MOST_ERRORS) & (
+    return (sum(map(_errors, SIGNATURE), F.lit(0)) <= most_errors(percent)) & (
         ((first == 2 * chunk) & (left_out == 0)) | (first == 2 * chunk + 1))
 
 
-def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     common = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * common >= LEAST_PERCENT * (len(a) + len(b) - common)
+    return 100 * common >= percent * (len(a) + len(b) - common)
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,24 +145,24 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["rep", "shingles"])
 
 
-def _confirmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _confirmed(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     for pairs in batches:
-        good = [_similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
+        good = [_similar(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent)
                 for a, b in zip(pairs["set_a"], pairs["set_b"])]
         yield pairs.loc[np.array(good, bool), ["a", "b"]]
 
 
-def _first_meeting(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _first_meeting(one: np.ndarray, others: np.ndarray, most: int) -> np.ndarray:
     """The lowest key number under which a signature meets each of others, or -1."""
     wrong = others != one
     errors = wrong.sum(2)
     chunk = (errors < 2).argmax(1)
     rows = np.arange(len(others))
     place = wrong[rows, chunk].argmax(1)
-    return np.where((errors[rows, chunk] < 2) & (errors.sum(1) <= MOST_ERRORS), chunk * CHUNK + place, -1)
+    return np.where((errors[rows, chunk] < 2) & (errors.sum(1) <= most), chunk * CHUNK + place, -1)
 
 
-def _part_links(group: pd.DataFrame) -> pd.DataFrame:
+def _part_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links between two parts of a bucket, leaving out those that close a circle.
 
     Pairs that meet under several keys are compared under the lowest one only.
@@ -159,25 +174,25 @@ def _part_links(group: pd.DataFrame) -> pd.DataFrame:
                       return_inverse=True)[1]
     codes = np.split(codes, np.cumsum(sizes)[:-1])
     mark = np.zeros(max(c.max() for c in codes) + 1, bool)
-    component, links = np.arange(len(ids)), []
+    component, links, most = np.arange(len(ids)), [], most_errors(percent)
     for i in range(len(ids) - 1):
         rest = slice(i + 1, None)
-        wanted = (component[rest] != component[i]) & (_first_meeting(places[i], places[rest]) == number)
-        wanted &= 100 * np.minimum(sizes[rest], sizes[i]) >= LEAST_PERCENT * np.maximum(sizes[rest], sizes[i])
+        wanted = (component[rest] != component[i]) & (_first_meeting(places[i], places[rest], most) == number)
+        wanted &= 100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i])
         if crossing:
             wanted &= part[rest] != part[i]
         mark[codes[i]] = True
         for j in np.flatnonzero(wanted) + i + 1:
             if component[j] != component[i]:
                 common = np.count_nonzero(mark[codes[j]])
-                if 100 * common >= LEAST_PERCENT * (sizes[i] + sizes[j] - common):
+                if 100 * common >= percent * (sizes[i] + sizes[j] - common):
                     links.append((ids[i], ids[j]))
                     component[component == component[j]] = component[i]
         mark[codes[i]] = False
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
+def similar_links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (a, b) that connect all classes of similar sets.
 
     classes: rep (a doc_id that stands for all documents with its set), n_shingles and
@@ -190,8 +205,8 @@ def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     few = met.where(F.col("members") <= FEW).join(classes, "rep")
     meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.rep") < F.col("y.rep"))
     alike = 100 * F.least("x.n_shingles", "y.n_shingles") >= \
-        LEAST_PERCENT * F.greatest("x.n_shingles", "y.n_shingles")
-    pairs = stored(few.alias("x").join(few.alias("y"), meet & alike & _meet_first()).select(
+        percent * F.greatest("x.n_shingles", "y.n_shingles")
+    pairs = stored(few.alias("x").join(few.alias("y"), meet & alike & _meet_first(percent)).select(
         F.col("x.rep").alias("a"), F.col("y.rep").alias("b")), "candidate_pairs")
 
     many = met.where(F.col("members") > FEW)
@@ -201,7 +216,7 @@ def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
     confirmed = pairs.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a")), "a") \
         .join(sets.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b")), "b") \
-        .mapInPandas(_confirmed, "a long, b long")
+        .mapInPandas(lambda batches: _confirmed(batches, percent), "a long, b long")
 
     parts = F.ceil(F.col("members") / PART).cast("int")
     own = F.pmod(F.xxhash64("rep"), parts).cast("int")
@@ -210,20 +225,22 @@ def similar_links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     within = placed.select("key", "rep", "own", F.least("own", "other").alias("i"),
                            F.greatest("own", "other").alias("j")) \
         .join(classes, "rep").join(sets, "rep") \
-        .groupBy("key", "i", "j").applyInPandas(_part_links, "a long, b long")
+        .groupBy("key", "i", "j").applyInPandas(
+        lambda group: _part_links(group, percent), "a long, b long")
     return confirmed.unionByName(within)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
-    component_id is the smallest doc_id that links lead to, and kept marks it.
+    component_id is the smallest doc_id that links lead to, and kept marks it.  Links
+    join documents whose sets are similar by percent or more.
     """
     profile = stored(profiles(docs), "profiles")
     classes = stored(profile.where("n_shingles > 0").groupBy("print").agg(
         F.min("doc_id").alias("rep"), *[F.min(c).alias(c) for c in ("n_shingles", *SIGNATURE)]),
         "shingle_classes")
-    components = connected_components(similar_links(docs, classes.drop("print")))
+    components = connected_components(similar_links(docs, classes.drop("print"), percent))
     labels = classes.join(components, F.col("rep") == F.col("node"), "left").select(
         "print", F.coalesce("component", "rep").alias("component"))
     component = F.coalesce("component", "doc_id")
@@ -234,4 +251,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups over all documents of a corpus folder."""
-    return near_duplicates(read_corpus(spark, data_dir, "documents"))
+    return near_duplicates(read_corpus(spark, data_dir, "documents"), LEAST_PERCENT)

@@ -3,11 +3,11 @@ import random
 import re
 
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.near_dedup import PART, near_duplicates
+from ledgerflow.llm.near_dedup import PART, most_errors, near_duplicates
 from tests.llm.texts import frame, odd_texts, sentence
 
 
-def expected(texts):
+def expected(texts, percent=85):
     """Set sizes and smallest reachable ids by comparing all pairs."""
     sets, root = {}, {i: i for i in texts}
     for i, text in texts.items():
@@ -20,7 +20,7 @@ def expected(texts):
             i = root[i]
         return i
     for a, b in itertools.combinations(sorted(texts), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             a, b = find(a), find(b)
             root[max(a, b)] = min(a, b)
     return {i: (len(sets[i]), find(i), find(i) == i) for i in texts}
@@ -47,6 +47,17 @@ def test_groups_equal_all_pairs_comparison(spark):
     assert found(near_duplicates(frame(spark, texts))) == expected(texts)
 
 
+def test_other_similarities(spark):
+    assert [most_errors(p) for p in (80, 85, 100)] == [18, 15, 0]
+    rng = random.Random(4)
+    texts = {}
+    for group in range(40):
+        base = sentence(rng, 150)
+        texts |= {2 * group: base, 2 * group + 1: edited(rng, base, rng.randint(2, 5))}
+    docs = frame(spark, texts)
+    assert found(near_duplicates(docs, 80)) == expected(texts, 80) != expected(texts)
+
+
 def test_group_larger_than_a_part(spark):
     rng = random.Random(3)
     base = sentence(rng, 60)
