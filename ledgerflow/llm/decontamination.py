@@ -9,9 +9,11 @@ the same value in the document, as it does in a copy and in a question with new
 parameters, but not in text that only happens to share a pattern.  A document may hold
 an item several times with different values, so every occurrence is judged on its own.
 
-Items of fewer than eight words cannot be told from ordinary phrases and match nothing,
-like null and empty texts.  Windows with fewer than four plain words are left out.  An item that
-appears twice in a document is reported once; repeated rows fall together by id.
+Windows with fewer than four plain words are left out.  Items that have no other, or fewer
+than eight words, cannot be told from ordinary phrases by their template; they match where
+all their words follow each other as they stand, in any case.  Null texts and texts without
+words match nothing.  An item that appears twice in a document is reported once; repeated
+rows fall together by id.
 Only doc_id, item_id and the texts are read.
 """
 
@@ -91,10 +93,29 @@ def _occurrences(shift: Column, length: Column) -> Column:
     return F.array(*[F.struct(F.lit(i).alias("grid"), g.cast("long").alias("at")) for i, g in enumerate(groups)])
 
 
+def _verbatim_matches(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Documents that hold all words of an item in a row, or None if there are no items."""
+    def runs(words, length):
+        return F.when(F.size(words) >= length, F.transform(F.sequence(F.lit(1), F.size(words) - length + 1),
+                      lambda i: F.xxhash64(F.slice(words, i, F.lit(length))))).otherwise(F.array().cast("array<bigint>"))
+    words = _words(F.lower(F.col("text")))
+    items = stored(items.select("item_id", words.alias("words")).where(F.size("words") > 0).select(
+        "item_id", F.size("words").alias("length"), F.xxhash64("words").alias("run")), "short_items")
+    lengths = sorted(r.length for r in items.select("length").distinct().collect())
+    if not lengths:
+        return None
+    held = docs.select("doc_id", F.explode(bound(words, lambda w: F.array_distinct(
+        F.concat(*[runs(w, n) for n in lengths])))).alias("run"))
+    sent = F.broadcast(items) if items.count() <= MOST_SENT else items
+    return held.join(sent, "run").select("doc_id", "item_id", F.lit(1.0).alias("covered"), F.lit(True).alias("same")) \
+        .distinct()
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, covered (share of the item's windows) and same (whether all values are equal)."""
     benchmark = benchmark.where("text IS NOT NULL").dropDuplicates(["item_id"])
     items = stored(_benchmark_windows(benchmark), "benchmark_windows").withColumnRenamed("place", "item_place")
+    verbatim = _verbatim_matches(docs, benchmark.join(items, "item_id", "left_anti"))
     sent = F.broadcast(items) if items.count() <= MOST_SENT else items
     shared = _windows(docs, "doc_id").join(sent, "window").groupBy("doc_id", "item_id").agg(
         (F.count_distinct("item_place") / F.first("windows")).alias("covered"), F.first("windows").alias("windows"),
@@ -115,9 +136,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_set("w.values"))).alias("values")) \
         .where(F.col("found") >= LEAST_COVERED * F.col("windows"))
     values = F.size(F.array_distinct(F.transform("values", lambda v: F.struct(v["kind"], v["item"]))))
-    return occurrences.where(values >= LEAST_CONSISTENT * F.size("values")).groupBy("doc_id", "item_id").agg(
+    matches = occurrences.where(values >= LEAST_CONSISTENT * F.size("values")).groupBy("doc_id", "item_id").agg(
         F.max("covered").alias("covered"),
         F.max(F.forall("values", lambda v: v["item"] == v["doc"])).alias("same"))
+    return matches if verbatim is None else matches.unionByName(verbatim)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

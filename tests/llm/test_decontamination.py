@@ -33,6 +33,12 @@ def test_every_occurrence_is_judged_on_its_own(spark):
     assert matches(spark, texts, {7: QUESTION}) == {(1, 7): True, (2, 7): False, (3, 7): False}
 
 
+def test_items_without_a_telling_template_match_verbatim(spark):
+    numbers = "12 34 56 78 90 11 22 33 44 plus 55"
+    texts = {1: "Say: what is 7 times 8? Then go.", 2: "what is 7 times 9", 3: f"so {numbers} it is", 4: numbers[3:]}
+    assert matches(spark, texts, {5: "What is 7 times 8?", 6: numbers, 7: "?!"}) == {(1, 5): True, (3, 6): True}
+
+
 def test_repeated_items_and_empty_tables(spark):
     twice = spark.createDataFrame([(7, QUESTION), (7, QUESTION)], "item_id long, text string")
     docs = frame(spark, {1: QUESTION + " " + QUESTION})
