@@ -17,8 +17,28 @@ def split_remainder(parts: int) -> Column:
 
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     """About most rows at the most, chosen by a hash of doc_id; all rows if there are fewer."""
-    share = min(1.0, most / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return rows.where(_chosen(F.lit(_limit(most, rows.count()))))
+
+
+def balanced_sample(rows: DataFrame, counts: list[int], most: int) -> DataFrame:
+    """About most rows at the most, shared equally among the labels 0, 1, ... with these counts.
+
+    A label with fewer rows than its part gives all of them and leaves the rest to the others.
+    """
+    limits, left = [0] * len(counts), most
+    for done, label in enumerate(sorted(range(len(counts)), key=counts.__getitem__)):
+        part = min(counts[label], left / (len(counts) - done))
+        limits[label], left = _limit(part, counts[label]), left - part
+    return rows.where(_chosen(F.array(*map(F.lit, limits))[F.col("label").cast("int")]))
+
+
+def _limit(most: float, count: int) -> int:
+    """The hash below which about most of count rows lie."""
+    return int(min(1.0, most / max(1, count)) * (1 << 30))
+
+
+def _chosen(limit: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < limit
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:

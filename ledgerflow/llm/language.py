@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import text_arrays
-from ledgerflow.llm.fitting import bounded_sample, fit, scored, sigmoid, split_remainder
+from ledgerflow.llm.fitting import balanced_sample, fit, scored, sigmoid, split_remainder
 from ledgerflow.llm.storage import read_corpus
 
 SIZE = 1 << 13
 RATE, EPOCHS = 0.5, 4
-#: Documents to learn from, at the most.
+#: Documents to learn from, at the most, in equal parts for all languages that have enough.
 MOST_LABELLED = 6_000
 #: A second language whose share of the decision exceeds this makes a text ambiguous.
 CLOSE = 0.4
@@ -111,14 +111,16 @@ def predict_languages(docs: DataFrame, known: DataFrame, most: int = MOST_LABELL
     out.  If none remains, every text is 'und'.
     """
     known = known.where(F.col("lang").isNotNull())
-    languages = sorted(r.lang for r in known.select("lang").distinct().collect())
+    counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    languages = sorted(counts)
     lettered = docs.select("doc_id", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text"))
     if not languages:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
                            F.lit(True).alias("ambiguous"))
     code = codewords(len(languages))
     number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1
-    sample = bounded_sample(known.select("doc_id", "text", number.cast("double").alias("label")), most)
+    sample = balanced_sample(known.select("doc_id", "text", number.cast("double").alias("label")),
+                             [counts[x] for x in languages], most)
     model = fit(sample, partial(learn_codes, code))
 
     def predict(texts: pa.Array) -> dict[str, pa.Array]:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import language, quality, toxicity
+from ledgerflow.llm.fitting import balanced_sample
 from tests.llm.texts import frame, odd_texts, sentence
 
 
@@ -60,6 +61,19 @@ def test_languages_are_told_apart(spark):
     assert right / len(found) > 0.98
 
 
+def test_rare_languages_are_learnt_from_all_their_documents(spark):
+    rng = random.Random(8)
+    names = {i: "cc" if i % 100 == 0 else ["aa", "bb"][i % 2] for i in range(2000)}
+    docs = frame(spark, {i: sentence(rng, 30, SYLLABLES[name]) for i, name in names.items()}).drop("lang").join(
+        spark.createDataFrame(list(names.items()), "doc_id long, lang string"), "doc_id")
+    label = F.array_position(F.array(*map(F.lit, SYLLABLES)), F.col("lang")) - 1
+    sample = balanced_sample(docs.withColumn("label", label), [980, 1000, 20], 120)
+    sizes = {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()}
+    assert sizes["cc"] == 20 and 25 < sizes["aa"] < 75 and 25 < sizes["bb"] < 75
+    found = language.predict_languages(docs, docs, 120).where("doc_id % 100 = 0").collect()
+    assert [r.lang_pred for r in found] == ["cc"] * 20
+
+
 def test_language_of_odd_rows(spark):
     docs = frame(spark, odd_texts())
     known = frame(spark, {1: "ka lo", 2: None, 3: "über"}).withColumn("lang", F.when(F.col("doc_id") < 3, "a"))
