@@ -21,7 +21,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.models.regressors import FEATURES_VECTOR, PREDICTION, BoostSettings, feature_stages, fit
+from ledgerflow.models.regressors import FEATURES_VECTOR, PREDICTION, BoostSettings, feature_stages, fit, java_trees
 from ledgerflow.operators.features import LABEL_COL
 
 PATIENCE = 100
@@ -53,13 +53,11 @@ class Boosted:
 def _assembled(trees: list, weights: list[float], spark: SparkSession) -> GBTRegressionModel:
     """The trees as one MLlib boosted model."""
     context = spark.sparkContext
-    jvm, gateway = context._jvm, context._gateway
-    java_trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
-    java_weights = gateway.new_array(jvm.double, len(trees))
-    for i, (tree, weight) in enumerate(zip(trees, weights)):
-        java_trees[i], java_weights[i] = tree._java_obj, weight
-    java = jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-        f"GBTRegressionModel_{uuid.uuid4().hex[:12]}", java_trees, java_weights)
+    java_weights = context._gateway.new_array(context._jvm.double, len(weights))
+    for i, weight in enumerate(weights):
+        java_weights[i] = weight
+    java = context._jvm.org.apache.spark.ml.regression.GBTRegressionModel(
+        f"GBTRegressionModel_{uuid.uuid4().hex[:12]}", java_trees(trees, spark), java_weights)
     java.setFeaturesCol(FEATURES_VECTOR)
     java.setPredictionCol(PREDICTION)
     return GBTRegressionModel(java)

@@ -74,7 +74,7 @@ def _predictions(model, df: DataFrame) -> DataFrame:
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 100-tree forest on standardised features, reported on every split."""
     parts = scaled_splits(spark, data_dir)
-    model = R.fit(R.random_forest_pipeline(), parts["train"])
+    model = R.random_forest(parts["train"])
     preds = _predictions(model, parts["all"])
     return regression_report(preds, LABEL_COL, "prediction", ["split"])
 
@@ -154,13 +154,8 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation R² of the five model families fitted on standardised train features."""
     parts = scaled_splits(spark, data_dir)
     train, val = parts["train"], parts["val"]
-    pipelines = {
-        "linear": R.linear_pipeline("linear", train),
-        "ridge": R.linear_pipeline("ridge", train),
-        "lasso": R.linear_pipeline("lasso", train),
-        "random_forest": R.random_forest_pipeline(),
-    }
-    models = {name: R.fit(pipeline, train) for name, pipeline in pipelines.items()}
+    models = {kind: R.fit(R.linear_pipeline(kind, train), train) for kind in ("linear", "ridge", "lasso")}
+    models["random_forest"] = R.random_forest(train)
     models["boosted_trees"] = boosting.boost(R.BoostSettings(n_estimators=100), train).model
     scored = None
     for name, model in models.items():

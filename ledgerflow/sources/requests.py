@@ -64,14 +64,19 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
     Columns: request_id, received_at, schema_reason, n_transactions,
     update_date, balance (DECIMAL), transactions (array of position, date,
-    amount DECIMAL), all typed columns null when schema_reason is set.
+    amount DECIMAL), all typed columns null when schema_reason is set.  A number
+    too large for DECIMAL(18,2) is accepted but becomes null; sums count it as 0.
+
+    Repeated fields are legal JSON, so this allows them for the session's VARIANT
+    parser (spark.sql.variant.allowDuplicateKeys).
     """
     trimmed = F.btrim(F.col("body"), F.lit(WHITE_SPACE))
     # The parser ignores what follows a value, so the body goes into a list whose last
-    # element must turn up right behind it.
+    # element must turn up right behind it, as the second and last of the list.
     listed = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(f',"{END_OF_BODY}"]')))
     doc = F.when(trimmed.startswith("{") & trimmed.endswith("}")
-                 & (F.try_variant_get(listed, "$[1]", "string") == END_OF_BODY),
+                 & (F.try_variant_get(listed, "$[1]", "string") == END_OF_BODY)
+                 & F.try_variant_get(listed, "$[2]", "variant").isNull(),
                  F.try_variant_get(listed, "$[0]", "variant"))
     # Of repeated fields the last one counts.
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -185,7 +190,9 @@ def features_of(parsed: DataFrame, config: FlowConfig = DEFAULT_CALENDAR, keep:
 
 
 def request_features(requests: DataFrame, config: FlowConfig = DEFAULT_CALENDAR) -> DataFrame:
-    """Features of each accepted request, one row per request_id."""
-    judged = with_history_reason(parse_requests(requests), config)
-    return features_of(judged.where(F.col("reason").isNull()), config).dropDuplicates(["request_id"])
+    """Features of each accepted request, one row per request_id.
 
+    Copies are removed before anything else: without that aggregate between them, the
+    optimizer would repeat the parsing in every expression that uses its result.
+    """
+    return features_of(accepted_requests(requests, config), config)

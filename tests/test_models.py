@@ -109,9 +109,10 @@ def test_every_setting_can_be_drawn_and_penalties_are_refused(spark):
 
 def test_forest_leaves_can_be_bounded(spark):
     train = planted(spark, 400, 5)
-    deep, flat = (R.fit(R.random_forest_pipeline(5, min_leaf_rows=n), train).stages[-1] for n in (1, 50))
-    assert deep.totalNumNodes > 5 * flat.totalNumNodes
-    assert R.fit(R.random_forest_pipeline(5), train).transform(train).count() == 400
+    deep, flat = (R.random_forest(train, 5, min_leaf_rows=n) for n in (1, 50))
+    assert deep.stages[-1].totalNumNodes > 5 * flat.stages[-1].totalNumNodes
+    assert deep.stages[-1].getNumTrees == 5
+    assert regression_report(deep.transform(train), LABEL_COL, "prediction").first().r2 > 0.9
 
 
 def test_metrics_edges(spark):

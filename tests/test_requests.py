@@ -10,7 +10,7 @@ import math
 import pytest
 
 from ledgerflow.sources import requests as rq
-from ledgerflow.sources.tables import REQUESTS_SCHEMA
+from ledgerflow.sources.tables import REQUESTS_SCHEMA, read_requests
 
 T0 = dt.datetime(2026, 7, 1, 12, 0, 0)
 
@@ -116,11 +116,11 @@ def test_edges_of_request_bodies(spark):
     one = '{"account": {"update_date": "2026-06-30", "balance": %s}, "transactions": [{"amount": -5, "date": "2025-06-01"}]%s}'
     good = one % ("1.5", "")
     bodies = {1: good, 2: good + good, 3: good + " x}", 4: " \n" + good + "\t", 5: one % ("2", ', "note": 1, "note": 2'),
-              6: one % ("1e30", ""), 7: good + "," + good}
+              6: one % ("1e30", ""), 7: good + "," + good, 8: good + ',"end of request body",{}'}
     df = spark.createDataFrame([(i, dt.datetime(2026, 7, 1), b) for i, b in bodies.items()],
                                "request_id long, received_at timestamp, body string")
     got = {r.request_id: r.reason for r in rq.schema_check(df).collect()}
-    assert got == {1: None, 2: "malformed", 3: "malformed", 4: None, 5: None, 6: None, 7: "malformed"}
+    assert got == {1: None, 2: "malformed", 3: "malformed", 4: None, 5: None, 6: None, 7: "malformed", 8: "malformed"}
     assert {r.request_id for r in rq.request_features(df).collect()} == {1, 4, 5, 6}
 
 
@@ -130,3 +130,8 @@ def test_fresh_sessions_agree(spark):
         df = spark.newSession().createDataFrame([(i, None, body) for i in range(50)],
                                                 "request_id long, received_at timestamp, body string")
         assert rq.schema_check(df).where("reason IS NULL").count() == 50
+
+
+def test_bodies_are_parsed_once(spark, sf001):
+    plan = rq.request_features(read_requests(spark, sf001))._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("parseJson") <= 4
