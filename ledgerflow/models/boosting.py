@@ -14,14 +14,14 @@ import math
 import random
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.models.regressors import FEATURES_VECTOR, PREDICTION, BoostSettings, feature_stages, fit, java_trees
+from ledgerflow.models.regressors import FEATURES_VECTOR, PREDICTION, BoostSettings, fit_features, java_trees
 from ledgerflow.operators.features import LABEL_COL
 
 PATIENCE = 100
@@ -70,7 +70,7 @@ def boost(settings: BoostSettings, train: DataFrame, val: DataFrame | None = Non
     With val, training stops after `patience` rounds without a better RMSE on it and keeps
     the best round; otherwise all n_estimators rounds are grown.
     """
-    prepared = fit(Pipeline(stages=feature_stages()), train)
+    prepared = fit_features(train)
     rows = prepared.transform(train).withColumn("held", F.lit(False))
     if val is not None:
         rows = rows.unionByName(prepared.transform(val).withColumn("held", F.lit(True)))
@@ -105,6 +105,11 @@ class Trial:
     settings: BoostSettings
     boosted: Boosted
 
+    @property
+    def kept_settings(self) -> BoostSettings:
+        """The settings that grow the kept model: as many rounds as its best one."""
+        return replace(self.settings, n_estimators=self.boosted.best_round)
+
     @property
     def val_rmse(self) -> float:
         return self.boosted.curve[self.boosted.best_round - 1]

@@ -87,7 +87,7 @@ def random_forest(train: DataFrame, num_trees: int = 100, max_depth: int = 30,
     With leaves of one row the trees grow with the training rows, and the Spark driver
     holds them; min_leaf_rows bounds them on large ledgers.
     """
-    prepared = fit(Pipeline(stages=feature_stages()), train)
+    prepared = fit_features(train)
     rows = prepared.transform(train).select(FEATURES_VECTOR, LABEL_COL)
     cores = train.sparkSession.sparkContext.defaultParallelism
     groups = 1
@@ -168,3 +168,10 @@ def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     if train.limit(1).count() == 0:
         raise ValueError("the train split is empty: the ledger needs at least 11 periods")
     return pipeline.fit(train)
+
+
+def fit_features(train: DataFrame) -> PipelineModel:
+    """The feature stages for train.  Where no row has a balance, a missing one counts as 0."""
+    if train.where(F.col(BALANCE_COL).isNotNull()).isEmpty():
+        train = train.fillna(0.0, [BALANCE_COL])
+    return fit(Pipeline(stages=feature_stages()), train)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_CALENDAR, LEFT_CLOSED_CALENDAR
-from ledgerflow.operators import features, flows, history, samples
+from ledgerflow.operators import features, flows, history, patterns, samples
 from ledgerflow.operators.features import FEATURE_COLS, LABEL_COL
 from ledgerflow.session import output_path
 from ledgerflow.sources.tables import read_ledger, read_transactions
@@ -114,6 +114,16 @@ def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.running_balance(*read_ledger(spark, data_dir))
 
 
+def overdraft_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell of days that an account ended below zero."""
+    return patterns.overdraft_history(*read_ledger(spark, data_dir))
+
+
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that return every month for three months or more."""
+    return patterns.recurring_payments(*read_ledger(spark, data_dir))
+
+
 def flow_conservation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period sums against direct transaction sums per account."""
     return flows.flow_conservation_check(*read_ledger(spark, data_dir))

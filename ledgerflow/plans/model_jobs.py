@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ledgerflow.models import boosting, regressors as R
 from ledgerflow.models.metrics import regression_report
 from ledgerflow.models.scaling import TrainScaler
-from ledgerflow.models.store import load_model, model_exists, name_for, save_model
+from ledgerflow.models.store import (
+    load_model, load_settings, model_exists, name_for, save_model, save_settings)
 from ledgerflow.operators.features import FEATURE_COLS, LABEL_COL
 from ledgerflow.plans.ledger_jobs import training_set_build
 
@@ -114,6 +115,7 @@ def train_and_tune(spark: SparkSession, data_dir: str, n_trials: int = ROUTINE_T
     trials = boosting.search(parts["train"], parts["val"], n_trials, space=space, patience=patience)
     best = boosting.best_trial(trials)
     save_model(spark, best.boosted.model, name_for(FORECASTER, data_dir))
+    save_settings(spark, best.kept_settings, name_for(FORECASTER, data_dir))
     return boosting.trial_table(spark, trials).withColumn("chosen", F.col("trial") == best.trial)
 
 
@@ -125,6 +127,12 @@ def forecaster(spark: SparkSession, data_dir: str):
     return load_model(spark, name)
 
 
+def chosen_settings(spark: SparkSession, data_dir: str) -> R.BoostSettings:
+    """The settings of the saved forecaster, which is trained first if there is none."""
+    forecaster(spark, data_dir)
+    return load_settings(spark, name_for(FORECASTER, data_dir))
+
+
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """R², RMSE and RMSE percent of the saved forecaster on the test split."""
     model = forecaster(spark, data_dir)

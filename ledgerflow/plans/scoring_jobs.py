@@ -9,11 +9,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.money import MONEY
+from ledgerflow.functions.money import MONEY, cents_or_null, to_money
+from ledgerflow.models import boosting
 from ledgerflow.models.regressors import PREDICTION
-from ledgerflow.operators import features
+from ledgerflow.models.store import name_for, save_model
+from ledgerflow.operators import features, flows
 from ledgerflow.operators.features import LABEL_COL
-from ledgerflow.plans.model_jobs import forecaster, splits
+from ledgerflow.operators.ledger import account_dim
+from ledgerflow.operators.ranking import numbered
+from ledgerflow.plans.model_jobs import chosen_settings, forecaster, splits
 from ledgerflow.session import output_path
 from ledgerflow.sources import requests
 from ledgerflow.sources.tables import read_accounts, read_ledger, read_requests
@@ -83,21 +87,30 @@ def account_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_at_share(values: DataFrame, column: str, share: Decimal) -> float | None:
-    """The smallest value such that at least this share of all values are no larger.
+    """The smallest value such that at least this share of all values are no larger; null without values."""
+    rank = math.ceil(share * values.count())
+    found = numbered(values.select(column), [column]).where(F.col("place") == max(rank, 1)).first()
+    return found[0] if found else None
 
-    The values are sorted over many tasks; only the number of rows of each sorted
-    partition reaches the Spark driver.
+
+def balance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's balance one period ahead, from its expected money in and money out.
+
+    The inflow model takes the forecaster's settings and features; its label is the
+    account's inflow of the label's period.  It is saved under its own name.
     """
-    path = output_path(values.sparkSession, "sorted_values")
-    values.select(column).orderBy(column).withColumn("place", F.monotonically_increasing_id()).write.parquet(path)
-    ordered = values.sparkSession.read.schema(f"{column} double, place long").parquet(path)
-    sizes = ordered.groupBy(F.shiftright("place", 33).alias("part")).count().orderBy("part").collect()
-    rank = math.ceil(share * sum(r["count"] for r in sizes))
-    for part in sizes:
-        if rank <= part["count"]:
-            return ordered.where(F.col("place") == (part["part"] << 33) + rank - 1).first()[0]
-        rank -= part["count"]
-    return None
+    accounts, transactions = read_ledger(spark, data_dir)
+    outflows, settings = batch_forecast(spark, data_dir), chosen_settings(spark, data_dir)
+    inflows = flows.period_flows(accounts, transactions).select(
+        "account_id", F.col("age").alias("label_age"), F.col("inflow").cast("double").alias("money_in"))
+    train = splits(spark, data_dir)["train"].join(inflows, ["account_id", "label_age"]).withColumn(LABEL_COL, F.col("money_in"))
+    model = boosting.boost(settings, train.drop("money_in")).model
+    save_model(spark, model, name_for("inflow_forecaster", data_dir))
+    balance = to_money(cents_or_null("balance"))
+    return account_dim(accounts).select("account_id", "update_date", balance.alias("balance")).join(
+        forecast_accounts(model, accounts, transactions).withColumnRenamed("predicted_amount", "predicted_inflow"), "account_id") \
+        .join(outflows.withColumnRenamed("predicted_amount", "predicted_outflow"), "account_id").withColumn(
+        "predicted_balance", F.col("balance").cast("double") + F.col("predicted_inflow") + F.col("predicted_outflow"))
 
 
 def prediction_intervals(spark: SparkSession, data_dir: str, lower: Decimal = Decimal("0.1"),
