@@ -1,11 +1,12 @@
 """Boosted trees with early stopping, and a seeded search, on a fixed chronological split.
 
 MLlib's own boosting stops at the first round that fails to improve, or not at all.
-Here every round fits one MLlib tree to the residuals, updates the margins of all rows
-and reads the validation RMSE; training ends once `patience` rounds pass without a
-better one, and the model keeps the trees up to the best round.  The result is an
-ordinary MLlib model.  Trials never see the test split, and random folds are never used,
-because they would train on the future.
+Here one MLlib fit grows the trees and scores the validation rows after every round; the
+patience rule is then applied to that curve: training counts as ended once `patience` rounds
+pass without a better RMSE, and the model keeps the trees up to the best round.  A fit too
+short for that is repeated with twice the rounds.  The result is an ordinary MLlib
+model.  Trials never see the test split, and random folds are never used, because they
+would train on the future.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from ledgerflow.models.regressors import FEATURES_VECTOR, PREDICTION, BoostSetti
 from ledgerflow.operators.features import LABEL_COL
 
 PATIENCE = 100
-# Rounds after which the margins are written to the checkpoint folder.
-CHECKPOINT_ROUNDS = 10
+# Rounds of the first fit, at the least, if the settings ask for that many.
+FIRST_ROUNDS = 128
 
 # Search space of the tuning study: value lists and (low, high) integer pairs,
 # sampled uniformly.
@@ -63,6 +64,17 @@ def _assembled(trees: list, weights: list[float], spark: SparkSession) -> GBTReg
     return GBTRegressionModel(java)
 
 
+def patience_end(curve: list[float], patience: int) -> tuple[int, int | None]:
+    """The best round and the one at which patience ends, both from 1; None if it does not end."""
+    best = 0
+    for number, error in enumerate(curve):
+        if error < curve[best]:
+            best = number
+        if number - best >= patience:
+            return best + 1, number + 1
+    return best + 1, None
+
+
 def boost(settings: BoostSettings, train: DataFrame, val: DataFrame | None = None,
           patience: int = PATIENCE) -> Boosted:
     """Boosted trees on the unscaled features of train.
@@ -70,33 +82,25 @@ def boost(settings: BoostSettings, train: DataFrame, val: DataFrame | None = Non
     With val, training stops after `patience` rounds without a better RMSE on it and keeps
     the best round; otherwise all n_estimators rounds are grown.
     """
-    prepared = fit_features(train)
-    rows = prepared.transform(train).withColumn("held", F.lit(False))
-    if val is not None:
-        rows = rows.unionByName(prepared.transform(val).withColumn("held", F.lit(True)))
+    prepared, spark = fit_features(train), train.sparkSession
     # Rebalancing gives a small table few partitions, so that a round is not all scheduling.
-    rows = rows.select(FEATURES_VECTOR, LABEL_COL, "held", F.lit(0.0).alias("margin")).hint("rebalance").checkpoint()
-    trees, weights, curve, best = [], [], [], 0
-    for number in range(settings.n_estimators + 1):
-        residuals = rows.where("NOT held").withColumn("residual", F.col(LABEL_COL) - F.col("margin"))
-        tree = settings.tree("residual", number).fit(residuals).trees[0]
-        weight = settings.learning_rate if number else 1.0
-        trees.append(tree)
-        weights.append(weight)
-        rows = tree.setPredictionCol("step").setFeaturesCol(FEATURES_VECTOR).transform(rows).select(
-            FEATURES_VECTOR, LABEL_COL, "held", (F.col("margin") + weight * F.col("step")).alias("margin"))
-        if number % CHECKPOINT_ROUNDS == 0:
-            rows = rows.checkpoint()
-        if val is not None and number:
-            mse = rows.where("held").agg(F.avg((F.col(LABEL_COL) - F.col("margin")) ** 2)).first()[0]
-            curve.append(math.sqrt(mse) if mse is not None else math.inf)
-            if curve[-1] < curve[best]:
-                best = len(curve) - 1
-            if len(curve) - 1 - best >= patience:
-                break
-    kept = best + 2 if val is not None else len(trees)
-    model = _assembled(trees[:kept], weights[:kept], train.sparkSession)
-    return Boosted(PipelineModel([*prepared.stages, model]), curve, best + 1)
+    ready = lambda df: prepared.transform(df).select(FEATURES_VECTOR, LABEL_COL).hint("rebalance").persist()
+    rows, held = ready(train), None if val is None else ready(val)
+    rounds = settings.n_estimators if val is None else min(settings.n_estimators, max(FIRST_ROUNDS, 2 * patience))
+    while True:
+        grown = settings.estimator(rounds).fit(rows)
+        if held is None:
+            curve, best, end = [], rounds, rounds
+            break
+        curve = [math.inf] if held.isEmpty() else [math.sqrt(e) for e in grown.evaluateEachIteration(held, "squared")]
+        best, end = patience_end(curve, patience)
+        if end or rounds == settings.n_estimators:
+            break
+        rounds = min(2 * rounds, settings.n_estimators)
+    for df in filter(None, (rows, held)):
+        df.unpersist()
+    model = _assembled(grown.trees[:best], grown.treeWeights[:best], spark)
+    return Boosted(PipelineModel([*prepared.stages, model]), curve[:end], best)
 
 
 @dataclass(frozen=True)
@@ -121,7 +125,7 @@ def sample_settings(rng: random.Random, space=SEARCH_SPACE, seed: int = 48) -> B
 
 
 def search(train: DataFrame, val: DataFrame, n_trials: int = 50, seed: int = 48, space=SEARCH_SPACE,
-           parallelism: int = 4, patience: int = PATIENCE) -> list[Trial]:
+           parallelism: int = 8, patience: int = PATIENCE) -> list[Trial]:
     """Seeded random search; every trial trains until its rounds or its patience end."""
     rng = random.Random(seed)
     plans = [sample_settings(rng, space, seed) for _ in range(n_trials)]

@@ -22,7 +22,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import (
+    GBTRegressor, LinearRegression, RandomForestRegressionModel, RandomForestRegressor)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,17 +152,19 @@ class BoostSettings:
         by_leaves = max(1, math.ceil(math.log2(max(self.num_leaves, 2))))
         return max(1, min(self.max_depth, by_leaves, 30))
 
-    def tree(self, label: str, number: int) -> RandomForestRegressor:
-        """The estimator of one round's tree: a forest of one.  Round 0 is the mean alone."""
+    def estimator(self, rounds: int) -> GBTRegressor:
+        """MLlib's estimator of so many rounds.
+
+        MLlib takes the first tree whole and fits later ones to twice the residual, so its
+        step is half the learning rate.
+        """
         if self.reg_alpha or self.reg_lambda:
             raise ValueError("leaf penalties reg_alpha and reg_lambda are not supported by MLlib")
-        est = RandomForestRegressor(numTrees=1, bootstrap=False, seed=self.seed + number, labelCol=label,
-                                    featuresCol=FEATURES_VECTOR, maxDepth=0)
-        if number == 0:
-            return est
         subset = "all" if self.colsample_bytree >= 1.0 else f"{self.colsample_bytree:.2f}"
-        return est.setMaxDepth(self.depth()).setMinInstancesPerNode(self.min_child_samples) \
-            .setFeatureSubsetStrategy(subset).setSubsamplingRate(self.subsample)
+        return GBTRegressor(
+            maxIter=rounds, stepSize=self.learning_rate / 2, maxDepth=self.depth(), seed=self.seed, lossType="squared",
+            minInstancesPerNode=self.min_child_samples, featureSubsetStrategy=subset, subsamplingRate=self.subsample,
+            labelCol=LABEL_COL, featuresCol=FEATURES_VECTOR, predictionCol=PREDICTION)
 
 
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:

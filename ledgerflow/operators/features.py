@@ -35,7 +35,9 @@ def inference_features(accounts: DataFrame, transactions: DataFrame,
     pick the six newest periods and the fold of everything else.
     """
     aged = with_age(clean_daily(accounts, transactions), config)
-    base = aged.agg(F.min("age")).scalar() if config.trim else F.lit(0)
+    # The subquery asks for the columns that the features need, so that both share one shuffle and scan.
+    base = aged.agg(F.struct(F.min("age").alias("newest"), F.sum("in_cents"), F.sum("out_cents"), F.count("balance"))) \
+        .scalar().getField("newest") if config.trim else F.lit(0)
     L = config.lookback
     age = F.col("age")
     aggs = []

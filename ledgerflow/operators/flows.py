@@ -9,7 +9,7 @@ from ledgerflow.config import FlowConfig, DEFAULT_CALENDAR
 from ledgerflow.functions.calendar import period_end
 from ledgerflow.functions.money import cents_or_null, to_money
 from ledgerflow.operators.ledger import (
-    FLOW_SUMS, account_totals, age_bounds, clean_daily, dense_periods, period_totals)
+    FLOW_SUMS, account_totals, clean_daily, dense_periods, period_totals, with_age)
 
 
 def daily_flows(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -42,11 +42,16 @@ def period_flows(accounts: DataFrame, transactions: DataFrame,
 
 def period_calendar(accounts: DataFrame, transactions: DataFrame,
                     config: FlowConfig = DEFAULT_CALENDAR) -> DataFrame:
-    """The periods of each update date in use, newest first, back to the table's oldest age."""
-    periods = period_totals(clean_daily(accounts, transactions), config)
-    lo, hi = age_bounds(periods, config)
-    anchors = periods.select("update_date").distinct()
-    cal = anchors.select("update_date", F.explode(F.sequence(lo, hi)).alias("age"))
+    """The periods of each update date in use, newest first, back to the table's oldest age.
+
+    Ages are first reduced to one row per update date; the table-wide bounds come from those few rows.
+    """
+    ages = with_age(clean_daily(accounts, transactions), config).groupBy("update_date").agg(
+        F.min("age").alias("lo"), F.max("age").alias("hi"))
+    everywhere = Window.partitionBy()
+    lo = F.min("lo").over(everywhere) if config.trim else F.lit(0)
+    cal = ages.select("update_date", lo.alias("lo"), F.max("hi").over(everywhere).alias("hi")).select(
+        "update_date", F.explode(F.sequence("lo", "hi")).alias("age"))
     end = period_end("update_date", "age", config)
     start_offset = config.period_days - 1 + config.edge_shift
     return cal.select("update_date", "age",

@@ -21,10 +21,10 @@ from ledgerflow.operators.features import FEATURE_COLS, LABEL_COL
 from ledgerflow.plans.ledger_jobs import training_set_build
 
 FORECASTER = "outflow_forecaster"
-# The routine search: fewer trials than the full study, with larger steps, which settle
-# in tens of rounds.  Every trial runs until its patience ends.
+# The routine search: fewer and shorter trials than the full study, with larger steps, which
+# settle in tens of rounds.
 ROUTINE_TRIALS, ROUTINE_PATIENCE = 3, 10
-ROUTINE_SPACE = boosting.SEARCH_SPACE | {"n_estimators": [2000], "learning_rate": [0.3, 0.4, 0.5],
+ROUTINE_SPACE = boosting.SEARCH_SPACE | {"n_estimators": [40], "learning_rate": [0.3, 0.4, 0.5],
                                          "max_depth": [2, 3, 4]}
 EARLY_STOPPING_SETTINGS = R.BoostSettings(n_estimators=2000, learning_rate=0.5, max_depth=3, num_leaves=8)
 

@@ -104,7 +104,22 @@ def test_every_setting_can_be_drawn_and_penalties_are_refused(spark):
     assert [t.trial for t in table] == [0, 1] and all(1 <= t.best_round <= t.stop_round <= 4 for t in table)
     assert boosting.best_trial(trials).val_rmse == min(t.val_rmse for t in table)
     with pytest.raises(ValueError):
-        R.BoostSettings(reg_alpha=1.0).tree("y", 1)
+        R.BoostSettings(reg_alpha=1.0).estimator(1)
+
+
+def test_patience():
+    assert boosting.patience_end([5, 4, 3, 3, 4, 2], 2) == (3, 5)
+    assert boosting.patience_end([5, 4, 3, 3, 4, 2], 3) == (6, None)
+    assert boosting.patience_end([1.0], 1) == (1, None)
+
+
+def test_a_short_fit_is_repeated_with_more_rounds(spark, monkeypatch):
+    train, val = planted(spark, 600, 6), planted(spark, 200, 7)
+    settings = R.BoostSettings(n_estimators=40, learning_rate=0.3, max_depth=2)
+    whole = boosting.boost(settings, train, val, patience=3)
+    monkeypatch.setattr(boosting, "FIRST_ROUNDS", 6)
+    again = boosting.boost(settings, train, val, patience=3)
+    assert again.best_round == whole.best_round > 6 and again.curve == pytest.approx(whole.curve)
 
 
 def test_forest_leaves_can_be_bounded(spark):
