@@ -15,7 +15,7 @@ take part.
 
 The first copy is the one with the smallest doc_id, then the earliest line.  Null and
 empty texts stay as they are, as does the order of the lines kept.  Rows that repeat a
-doc_id count as one document.
+doc_id count as one document.  A column of docs named lines_removed is replaced.
 """
 
 from __future__ import annotations

@@ -1,14 +1,14 @@
 """Near-duplicate documents by a multi-index Hamming join of MinHash signatures.
 
 A document's set holds its distinct five-word shingles.  Its signature keeps eight
-bits of each of 40 minimum hashes, so two signatures differ in about the share of
-places by which the sets differ.  The places are split into eight chunks of five.
-If two signatures differ in at most 15 places, some chunk has at most one error, and
-with a few more errors one nearly always has; leaving out each place of a chunk in turn
-enumerates those errors, and both documents meet under the key of the remaining four
-places.  The number of errors allowed follows from the least similarity: a pair exactly
-there stays within it in about 9,999 of 10,000 cases, a closer one almost always.  Pairs
-that meet are confirmed on their full sets.
+bits of each of 40 or more minimum hashes, so two signatures differ in about the share of
+places by which the sets differ.  The places are split into chunks of five.  The errors
+allowed follow from the least similarity: a pair exactly there stays within them in about
+9,999 of 10,000 cases, a closer one almost always.  There are so many chunks that with
+this many errors some chunk has at most one: 8 for a similarity of 0.85, 14 for 0.8.
+Leaving out each place of a chunk in turn enumerates that error, and both documents meet
+under the key of the remaining four places.  So every pair within the allowed errors
+meets.  Pairs that meet are confirmed on their full sets.
 
 Documents with equal sets are joined beforehand and take part once.  A bucket with
 many members is cut into parts; every pair of parts is one task, which compares
@@ -16,8 +16,8 @@ the sets it holds and returns only the links that connect something new, never a
 pairs.
 
 Documents without words have an empty set and no links.  Null texts are empty.
-Columns other than doc_id and text are ignored; rows that repeat a doc_id with one
-text fall together.
+Columns other than doc_id and text are ignored.  Rows that repeat a doc_id are one document,
+which has one of their texts.
 """
 
 from __future__ import annotations
@@ -36,35 +36,47 @@ from ledgerflow.llm import text_arrays
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.storage import read_corpus, stored
 
-PLACES, CHUNK = 40, 5
+CHUNK = 5
+#: Chunks of a signature at the least and at the most, which allows for similarities from about 0.7 on.
+FEWEST_CHUNKS, MOST_CHUNKS = 8, 64
 #: The least similarity of near duplicates where none is given, and the share of pairs there that may be missed.
 LEAST_PERCENT, MOST_MISSED = 85, 1.5e-4
-#: One 64-bit integer for each chunk, with a byte for each of its places.
-SIGNATURE = [f"s{i}" for i in range(PLACES // CHUNK)]
 #: Buckets of more than FEW members are compared within tasks, in parts of PART members.
 FEW, PART = 128, 512
 
-_MINIMA = np.random.default_rng(7).integers(1, 1 << 63, PLACES, dtype=np.uint64) | np.uint64(1)
+_MINIMA = np.random.default_rng(7).integers(1, 1 << 63, MOST_CHUNKS * CHUNK, dtype=np.uint64) | np.uint64(1)
 
 
-def most_errors(percent: int) -> int:
+def most_errors(percent: int, places: int) -> int:
     """Places at which signatures of sets with this similarity differ at the most, but for MOST_MISSED of them."""
     differ = 1 - percent / 100
-    beyond, errors = 0.0, PLACES
+    beyond, errors = 0.0, places
     while errors:
-        beyond += comb(PLACES, errors) * differ**errors * (1 - differ)**(PLACES - errors)
+        beyond += comb(places, errors) * differ**errors * (1 - differ)**(places - errors)
         if beyond > MOST_MISSED:
             break
         errors -= 1
     return errors
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
+def signature_columns(percent: int) -> list[str]:
+    """One 64-bit integer for each chunk, with a byte for each of its places.
+
+    With fewer than two errors a chunk allowed, one chunk has at most one error.
+    """
+    for chunks in range(FEWEST_CHUNKS, MOST_CHUNKS + 1):
+        if most_errors(percent, chunks * CHUNK) < 2 * chunks:
+            return [f"s{i}" for i in range(chunks)]
+    raise ValueError(f"documents that are only {percent} % similar cannot be found this way")
+
+
+def _signature(shingles: np.ndarray, chunks: int) -> np.ndarray:
     """Eight bits of each minimum, packed by chunk."""
-    least = np.full(PLACES, np.iinfo(np.uint64).max)
+    minima = _MINIMA[:chunks * CHUNK]
+    least = np.full(len(minima), np.iinfo(np.uint64).max)
     for i in range(0, len(shingles), 4096):
-        least = np.minimum(least, text_arrays.mixed(shingles[i:i + 4096, None] * _MINIMA).min(0))
-    packed = np.zeros((len(SIGNATURE), 8), np.uint8)
+        least = np.minimum(least, text_arrays.mixed(shingles[i:i + 4096, None] * minima).min(0))
+    packed = np.zeros((chunks, 8), np.uint8)
     packed[:, :CHUNK] = (least >> np.uint64(8)).reshape(-1, CHUNK)
     return packed.view(np.int64).ravel()
 
@@ -83,31 +95,33 @@ def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
             yield text_arrays.shingles(words.of(row))
 
 
-def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _profile(batches: Iterator[pa.RecordBatch], signature: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, prints, signatures = [], [], []
         for shingles in _sets(batch):
             sizes.append(len(shingles))
             prints.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-            signatures.append(_signature(shingles))
-        signatures = np.array(signatures, np.int64).reshape(-1, len(SIGNATURE))
+            signatures.append(_signature(shingles, len(signature)))
+        signatures = np.array(signatures, np.int64).reshape(-1, len(signature))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
-             *(pa.array(signatures[:, i]) for i in range(len(SIGNATURE)))],
-            ["doc_id", "n_shingles", "print", *SIGNATURE])
+             *(pa.array(signatures[:, i]) for i in range(len(signature)))],
+            ["doc_id", "n_shingles", "print", *signature])
 
 
-def profiles(docs: DataFrame) -> DataFrame:
+def profiles(docs: DataFrame, signature: list[str]) -> DataFrame:
     """Set size, fingerprint and signature of every document."""
+    columns = ["n_shingles", "print", *signature]
     return docs.select("doc_id", "text").mapInArrow(
-        _profile, "doc_id long, n_shingles long, print binary, "
-        + ", ".join(f"{s} long" for s in SIGNATURE))
+        lambda batches: _profile(batches, signature), "doc_id long, n_shingles long, print binary, "
+        + ", ".join(f"{s} long" for s in signature)).groupBy("doc_id").agg(
+        F.min(F.struct(*columns)).alias("profile")).select("doc_id", *[f"profile.{c}" for c in columns])
 
 
-def _chunk_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunk_keys(batches: Iterator[pa.RecordBatch], signature: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        places = _places(np.stack([batch.column(s).to_numpy() for s in SIGNATURE], 1))
-        for chunk in range(len(SIGNATURE)):
+        places = _places(np.stack([batch.column(s).to_numpy() for s in signature], 1))
+        for chunk in range(len(signature)):
             for left_out in range(CHUNK):
                 key = np.full(len(places), chunk * CHUNK + left_out, np.int64)
                 for i in range(CHUNK):
@@ -126,10 +140,11 @@ def _errors(chunk: str) -> Column:
 
 def _meet_first(percent: int) -> Column:
     """Whether x and y are close enough and this is the lowest key under which they meet."""
+    signature = signature_columns(percent)
     number = F.shiftright("x.key", 32)
     chunk, left_out = F.floor(number / CHUNK), number % CHUNK
-    first = F.coalesce(*[F.when(_errors(s) < 2, 2 * i + _errors(s)) for i, s in enumerate(SIGNATURE)])
-    return (sum(map(_errors, SIGNATURE), F.lit(0)) <= most_errors(percent)) & (
+    first = F.coalesce(*[F.when(_errors(s) < 2, 2 * i + _errors(s)) for i, s in enumerate(signature)])
+    return (sum(map(_errors, signature), F.lit(0)) <= most_errors(percent, len(signature) * CHUNK)) & (
         ((first == 2 * chunk) & (left_out == 0)) | (first == 2 * chunk + 1))
 
 
@@ -168,13 +183,13 @@ def _part_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     Pairs that meet under several keys are compared under the lowest one only.
     """
     ids, part, sizes = (group[c].to_numpy() for c in ("rep", "own", "n_shingles"))
-    places = _places(group[SIGNATURE].to_numpy(np.int64))
+    places = _places(group[signature_columns(percent)].to_numpy(np.int64))
     number, crossing = group["key"].iloc[0] >> 32, part.min() != part.max()
     codes = np.unique(np.concatenate([np.frombuffer(s, np.uint64) for s in group["shingles"]]),
                       return_inverse=True)[1]
     codes = np.split(codes, np.cumsum(sizes)[:-1])
     mark = np.zeros(max(c.max() for c in codes) + 1, bool)
-    component, links, most = np.arange(len(ids)), [], most_errors(percent)
+    component, links, most = np.arange(len(ids)), [], most_errors(percent, places[0].size)
     for i in range(len(ids) - 1):
         rest = slice(i + 1, None)
         wanted = (component[rest] != component[i]) & (_first_meeting(places[i], places[rest], most) == number)
@@ -198,7 +213,9 @@ def similar_links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFram
     classes: rep (a doc_id that stands for all documents with its set), n_shingles and
     the signature.
     """
-    keys = classes.select("rep", *SIGNATURE).mapInArrow(_chunk_keys, "rep long, key long")
+    signature = signature_columns(percent)
+    keys = classes.select("rep", *signature).mapInArrow(
+        lambda batches: _chunk_keys(batches, signature), "rep long, key long")
     shared = keys.groupBy("key").agg(F.count("rep").alias("members")).where("members > 1")
     met = stored(keys.join(shared, "key"), "bucket_members")
 
@@ -236,9 +253,10 @@ def near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     component_id is the smallest doc_id that links lead to, and kept marks it.  Links
     join documents whose sets are similar by percent or more.
     """
-    profile = stored(profiles(docs), "profiles")
+    signature = signature_columns(percent)
+    profile = stored(profiles(docs, signature), "profiles")
     classes = stored(profile.where("n_shingles > 0").groupBy("print").agg(
-        F.min("doc_id").alias("rep"), *[F.min(c).alias(c) for c in ("n_shingles", *SIGNATURE)]),
+        F.min("doc_id").alias("rep"), *[F.min(c).alias(c) for c in ("n_shingles", *signature)]),
         "shingle_classes")
     components = connected_components(similar_links(docs, classes.drop("print"), percent))
     labels = classes.join(components, F.col("rep") == F.col("node"), "left").select(

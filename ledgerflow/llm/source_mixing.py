@@ -8,8 +8,11 @@ close to their target shares.  A source that ends short of its target by a few b
 gets them at the end, and its last block is cut, so that it gives exactly its target.
 
 A document's size is its number of words; a null text has none.  Documents without a
-source form one source of their own, ordered last.  Columns other than doc_id, text
-and source are ignored.  Running the mix again gives the same result.
+source form one source of their own, ordered last.  Rows that repeat a doc_id are one
+document, which has one of their texts.  Columns other than doc_id, text and source are
+ignored, except that texts of the mix keep them; there slot, place, begin and words replace
+columns of these names.  A table without words gives an empty mix.  Running the mix again
+gives the same result.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.storage import bound, read_corpus, stored
+from ledgerflow.llm.storage import bound, one_row_each, read_corpus, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: A word with the white space behind it, and for the first word also that before it.
@@ -34,8 +37,9 @@ CELLS = 1024
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     """doc_id, source and the number of words of every document."""
-    return docs.select("doc_id", "source", F.coalesce(
-        F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+    return docs.select("doc_id", F.struct("source", size).alias("document")).groupBy("doc_id").agg(
+        F.min("document").alias("document")).select("doc_id", "document.*")
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -147,10 +151,10 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
     def cut(words):
         return F.transform("pieces", lambda p: F.struct(*[p[c].alias(c) for c in place], F.array_join(F.slice(
             words, (p["begin"] + 1).cast("int"), p["words"].cast("int")), "").alias("text")))
-    others = [c for c in docs.columns if c not in (*place, "text")]
-    return docs.select(*others, "text").join(pieces, "doc_id").select(*others, F.explode(bound(
-        F.regexp_extract_all("text", F.lit(SPACED_WORD), 0), cut)).alias("piece")).select(
-        "piece.slot", "piece.place", *others, "piece.begin", "piece.words", "piece.text").orderBy("slot", "place")
+    others = F.struct(*[c for c in docs.columns if c not in (*place, "text")]).alias("others")
+    return one_row_each(docs, sizes).select("doc_id", "text", others).join(pieces, "doc_id").select("others", F.explode(
+        bound(F.regexp_extract_all("text", F.lit(SPACED_WORD), 0), cut)).alias("piece")).select(
+        "piece.slot", "piece.place", "others.*", "piece.begin", "piece.words", "piece.text").orderBy("slot", "place")
 
 
 def mix_shares(docs: DataFrame) -> DataFrame:

@@ -26,6 +26,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def one_row_each(docs: DataFrame, documents: DataFrame) -> DataFrame:
+    """docs with one row for each doc_id, of which documents has one each.
+
+    Texts are shuffled for this only where some id repeats.
+    """
+    return docs if docs.count() == documents.count() else docs.dropDuplicates(["doc_id"])
+
+
 def bound(value: Column, use) -> Column:
     """use(value) with value computed once, even where use names it repeatedly or in lambdas."""
     return F.transform(F.array(value), use)[0]

@@ -3,7 +3,10 @@ import random
 import re
 
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.near_dedup import PART, most_errors, near_duplicates
+import numpy as np
+import pytest
+
+from ledgerflow.llm.near_dedup import CHUNK, PART, most_errors, near_duplicates, signature_columns
 from tests.llm.texts import frame, odd_texts, sentence
 
 
@@ -48,7 +51,7 @@ def test_groups_equal_all_pairs_comparison(spark):
 
 
 def test_other_similarities(spark):
-    assert [most_errors(p) for p in (80, 85, 100)] == [18, 15, 0]
+    assert [len(signature_columns(p)) for p in (80, 85, 100)] == [14, 8, 8]
     rng = random.Random(4)
     texts = {}
     for group in range(40):
@@ -58,6 +61,26 @@ def test_other_similarities(spark):
     assert found(near_duplicates(docs, 80)) == expected(texts, 80) != expected(texts)
 
 
+def test_all_pairs_within_the_allowed_errors_share_a_chunk():
+    rng = np.random.default_rng(1)
+    for percent in (75, 80, 85, 90):
+        chunks = len(signature_columns(percent))
+        errors = most_errors(percent, chunks * CHUNK)
+        for _ in range(2000):
+            wrong = np.zeros(chunks * CHUNK, int)
+            wrong[rng.permutation(len(wrong))[:errors]] = 1
+            assert wrong.reshape(-1, CHUNK).sum(1).min() <= 1
+        # As evenly spread as errors can be.
+        assert errors // chunks <= 1
+    with pytest.raises(ValueError):
+        signature_columns(50)
+
+
+def test_repeated_rows_are_one_document(spark):
+    docs = frame(spark, {1: "a b", 2: "a b", 3: None})
+    assert sorted(map(tuple, near_duplicates(docs.unionByName(docs)).collect())) == sorted(map(tuple, near_duplicates(docs).collect()))
+
+
 def test_group_larger_than_a_part(spark):
     rng = random.Random(3)
     base = sentence(rng, 60)

@@ -16,6 +16,7 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     texts = clean | {60: clean[20], 61: clean[21] + " more", 62: sentence(rng, 40) + " " + QUESTION, 63: None, 64: "12"}
     docs = frame(spark, texts)
     spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = docs.unionByName(docs.where("doc_id = 30"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     kept = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:

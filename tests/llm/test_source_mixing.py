@@ -73,3 +73,11 @@ def test_pieces_of_a_document_join_to_its_text(spark):
 def test_empty_and_wordless_tables(spark):
     assert source_mixing.mix_shares(frame(spark, {1: "a"}).limit(0)).count() == 0
     assert [r.taken for r in source_mixing.mix_shares(frame(spark, {1: None, 2: " "})).collect()] == [0, 0]
+
+
+def test_repeated_rows_and_clashing_columns(spark):
+    docs = frame(spark, {1: "one two three", 2: "a b c d e", 4: "f g"}).selectExpr("*", "'x' AS pieces", "'y' AS piece", "'z' AS others")
+    twice = docs.unionByName(docs)
+    assert sorted(source_mixing.mix_shares(twice).collect()) == sorted(source_mixing.mix_shares(docs).collect())
+    rows = [sorted(map(str, source_mixing.mixed_texts(df).collect())) for df in (docs, twice)]
+    assert rows[0] == rows[1] and "pieces='x'" in rows[0][0]
