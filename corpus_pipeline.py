@@ -3,7 +3,9 @@
 Every stage takes (spark, docs, sf_dir) and returns a DataFrame.  Between stages the
 result is written to the cluster's shared folder and read again, so a lost executor
 never costs more than one stage.  All stages but the last return the columns of docs; the
-last returns the mix, whose rows are pieces of documents.
+last returns the mix, whose rows are pieces of documents.  Null texts count as empty and are
+dropped by the first stage.  Of rows that repeat a doc_id the near-copy stage keeps one.  Empty
+tables pass through.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import decontamination, language, line_dedup, near_dedup, source_mixing
-from ledgerflow.llm.storage import read_corpus, stored
+from ledgerflow.llm.storage import one_row_each, read_corpus, stored
 
 #: The similarity from which on documents count as copies of each other.
 COPY_PERCENT = 80
@@ -34,8 +36,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near duplicates."""
-    kept = near_dedup.near_duplicates(docs, COPY_PERCENT).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    found = stored(near_dedup.near_duplicates(docs, COPY_PERCENT).select("doc_id", "kept"), "near_copies")
+    return one_row_each(docs, found).join(found.where("kept"), "doc_id", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
