@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.storage import read_corpus
+from ledgerflow.llm.storage import read_corpus, stored
 
 #: Rules for hosts, as verdict and rule.
 HOST_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -85,7 +85,8 @@ def judge_addresses(urls: DataFrame, rules: DataFrame) -> DataFrame:
     at most one of them is set.
     """
     split = addresses(urls)
-    index = indexed_rules(rules, split)
+    # Written tables have a known size, by which Spark decides whether to send the rules to the addresses.
+    index = stored(indexed_rules(stored(rules, "address_rules"), split), "indexed_rules")
     # A row number made where the row is read: its words return to it after one small shuffle.
     words = split.withColumn("row", F.monotonically_increasing_id()).select(
         "row", "page_id", "host", "path", F.explode("words").alias("word"))
