@@ -11,9 +11,11 @@ under the key of the remaining four places.  So every pair within the allowed er
 meets.  Pairs that meet are confirmed on their full sets.
 
 Documents with equal sets are joined beforehand and take part once.  A bucket with
-many members is cut into parts; every pair of parts is one task, which compares
-the sets it holds and returns only the links that connect something new, never all
-pairs.
+many members is cut into parts, in another way under every key.  At first members
+are compared within their part only, which already connects large groups of copies.
+Then the members outside a bucket's largest group meet all others, so a bucket that is
+one group costs nothing more.  Tasks return only the links that connect something new,
+never all pairs.
 
 Documents without words have an empty set and no links.  Null texts are empty.
 Columns other than doc_id and text are ignored.  Rows that repeat a doc_id are one document,
@@ -41,8 +43,9 @@ CHUNK = 5
 FEWEST_CHUNKS, MOST_CHUNKS = 8, 64
 #: The least similarity of near duplicates where none is given, and the share of pairs there that may be missed.
 LEAST_PERCENT, MOST_MISSED = 85, 1.5e-4
-#: Buckets of more than FEW members are compared within tasks, in parts of PART members.
-FEW, PART = 128, 512
+#: Buckets of more than FEW members are compared within tasks, in parts of about PART members
+#: or, if they are long, PART_SHINGLES shingles.
+FEW, PART, PART_SHINGLES = 128, 512, 1 << 23
 
 _MINIMA = np.random.default_rng(7).integers(1, 1 << 63, MOST_CHUNKS * CHUNK, dtype=np.uint64) | np.uint64(1)
 
@@ -178,26 +181,29 @@ def _first_meeting(one: np.ndarray, others: np.ndarray, most: int) -> np.ndarray
 
 
 def _part_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links between two parts of a bucket, leaving out those that close a circle.
+    """Links between members of a bucket that belong to different components so far.
 
-    Pairs that meet under several keys are compared under the lowest one only.
+    If some members ask, they are compared with those that do not, otherwise all with
+    each other.  Where all pairs of a bucket meet, those that share several keys are
+    compared under the lowest one only.
     """
-    ids, part, sizes = (group[c].to_numpy() for c in ("rep", "own", "n_shingles"))
+    ids, component, asks, sizes = (group[c].to_numpy(copy=True) for c in ("rep", "component", "asks", "n_shingles"))
     places = _places(group[signature_columns(percent)].to_numpy(np.int64))
-    number, crossing = group["key"].iloc[0] >> 32, part.min() != part.max()
+    number, all_meet = group["key"].iloc[0] >> 32, group["all_meet"].iloc[0]
     codes = np.unique(np.concatenate([np.frombuffer(s, np.uint64) for s in group["shingles"]]),
                       return_inverse=True)[1]
     codes = np.split(codes, np.cumsum(sizes)[:-1])
     mark = np.zeros(max(c.max() for c in codes) + 1, bool)
-    component, links, most = np.arange(len(ids)), [], most_errors(percent, places[0].size)
-    for i in range(len(ids) - 1):
-        rest = slice(i + 1, None)
-        wanted = (component[rest] != component[i]) & (_first_meeting(places[i], places[rest], most) == number)
-        wanted &= 100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i])
-        if crossing:
-            wanted &= part[rest] != part[i]
+    links, most, asked = [], most_errors(percent, places[0].size), np.flatnonzero(~asks)
+    for i in np.flatnonzero(asks) if asks.any() else range(len(ids)):
+        others = asked if asks[i] else asked[i + 1:]
+        others = others[(component[others] != component[i]) & (
+            100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i]))]
+        if not len(others):
+            continue
+        meeting = _first_meeting(places[i], places[others], most)
         mark[codes[i]] = True
-        for j in np.flatnonzero(wanted) + i + 1:
+        for j in others[meeting == number if all_meet else meeting >= 0]:
             if component[j] != component[i]:
                 common = np.count_nonzero(mark[codes[j]])
                 if 100 * common >= percent * (sizes[i] + sizes[j] - common):
@@ -207,6 +213,33 @@ def _part_links(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def _parts(weight: Column) -> Column:
+    """The number of parts for members of this total weight."""
+    return F.ceil(weight / PART_SHINGLES).cast("int")
+
+
+def _part(parts: str) -> Column:
+    """The part of a member, from 0, which differs from key to key."""
+    return F.pmod(F.xxhash64("rep", "key"), F.col(parts)).cast("int")
+
+
+def _outsiders_and_others(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of buckets in tasks (key, i, j) where those outside the largest component meet all others.
+
+    Buckets whose members are all connected are left out.
+    """
+    members = members.join(components.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
+        "component", F.coalesce("component", "rep"))
+    largest = members.groupBy("key", "component").agg(F.sum("weight").alias("weight")).groupBy("key").agg(
+        F.max_by("component", F.struct("weight", "component")).alias("largest"),
+        _parts(F.sum("weight") - F.max("weight")).alias("asking_parts")).where("asking_parts > 0")
+    members = members.join(largest, "key")
+    each = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    asking = members.where("component <> largest").withColumns({"i": _part("asking_parts"), "asks": F.lit(True)})
+    asked = members.withColumns({"j": _part("parts"), "asks": F.lit(False)})
+    return asking.withColumn("j", each("parts")).unionByName(asked.withColumn("i", each("asking_parts")))
+
+
 def similar_links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (a, b) that connect all classes of similar sets.
 
@@ -226,7 +259,9 @@ def similar_links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFram
     pairs = stored(few.alias("x").join(few.alias("y"), meet & alike & _meet_first(percent)).select(
         F.col("x.rep").alias("a"), F.col("y.rep").alias("b")), "candidate_pairs")
 
-    many = met.where(F.col("members") > FEW)
+    many = met.where(F.col("members") > FEW).join(classes, "rep").withColumn(
+        "weight", F.col("n_shingles") + PART_SHINGLES // PART)
+    many = stored(many.join(many.groupBy("key").agg(_parts(F.sum("weight")).alias("parts")), "key"), "large_buckets")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("rep")).unionByName(many.select("rep"))
     sets = stored(docs.select(F.col("doc_id").alias("rep"), "text").join(
         needed.distinct(), "rep").mapInArrow(_shingled, "rep long, shingles binary"), "shingle_sets")
@@ -235,16 +270,17 @@ def similar_links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFram
         .join(sets.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b")), "b") \
         .mapInPandas(lambda batches: _confirmed(batches, percent), "a long, b long")
 
-    parts = F.ceil(F.col("members") / PART).cast("int")
-    own = F.pmod(F.xxhash64("rep"), parts).cast("int")
-    placed = many.select("key", "rep", own.alias("own"), F.explode(
-        F.sequence(F.lit(0), parts - 1)).alias("other"))
-    within = placed.select("key", "rep", "own", F.least("own", "other").alias("i"),
-                           F.greatest("own", "other").alias("j")) \
-        .join(classes, "rep").join(sets, "rep") \
-        .groupBy("key", "i", "j").applyInPandas(
-        lambda group: _part_links(group, percent), "a long, b long")
-    return confirmed.unionByName(within)
+    def compared(members: DataFrame, all_meet: Column, *task: str) -> DataFrame:
+        return members.withColumn("all_meet", all_meet).join(sets, "rep").groupBy("key", *task).applyInPandas(
+            lambda group: _part_links(group, percent), "a long, b long")
+    within = many.withColumns({"i": _part("parts"), "component": F.col("rep"), "asks": F.lit(False)})
+    links = confirmed.unionByName(compared(within, F.col("parts") == 1, "i"))
+    cut = many.where("parts > 1")
+    if cut.isEmpty():
+        return links
+    components = connected_components(links)
+    return components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(
+        compared(_outsiders_and_others(cut, components), F.lit(True), "i", "j"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:

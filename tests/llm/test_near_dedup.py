@@ -6,6 +6,7 @@ from ledgerflow.llm.components import connected_components
 import numpy as np
 import pytest
 
+from ledgerflow.llm import near_dedup
 from ledgerflow.llm.near_dedup import CHUNK, PART, most_errors, near_duplicates, signature_columns
 from tests.llm.texts import frame, odd_texts, sentence
 
@@ -88,6 +89,21 @@ def test_group_larger_than_a_part(spark):
     assert found(near_duplicates(frame(spark, texts))) == expected(texts)
 
 
+def test_buckets_of_several_groups_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "FEW", 3)
+    monkeypatch.setattr(near_dedup, "PART_SHINGLES", 1 << 10)
+    monkeypatch.setattr(near_dedup, "PART", 8)
+    rng = random.Random(6)
+    common, texts = sentence(rng, 120), {}
+    for group in range(8):
+        base = common + " " + sentence(rng, 25)
+        for _ in range(4 + 10 * (group % 3)):
+            texts[len(texts)] = edited(rng, base, rng.randint(0, 5))
+    groups = expected(texts)
+    assert 10 < len({component for _, component, _ in groups.values()}) < len(texts) - 10
+    assert found(near_duplicates(frame(spark, texts))) == groups
+
+
 def test_empty_table(spark):
     assert near_duplicates(frame(spark, {1: "a"}).limit(0)).count() == 0
 
