@@ -262,9 +262,11 @@ def similar_links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFram
     many = met.where(F.col("members") > FEW).join(classes, "rep").withColumn(
         "weight", F.col("n_shingles") + PART_SHINGLES // PART)
     many = stored(many.join(many.groupBy("key").agg(_parts(F.sum("weight")).alias("parts")), "key"), "large_buckets")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("rep")).unionByName(many.select("rep"))
+    # A table of its own, so that texts are shuffled only if these ids are too many to be sent to them.
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("rep")).unionByName(
+        many.select("rep")).distinct(), "documents_to_compare")
     sets = stored(docs.select(F.col("doc_id").alias("rep"), "text").join(
-        needed.distinct(), "rep").mapInArrow(_shingled, "rep long, shingles binary"), "shingle_sets")
+        needed, "rep").mapInArrow(_shingled, "rep long, shingles binary"), "shingle_sets")
 
     confirmed = pairs.join(sets.select(F.col("rep").alias("a"), F.col("shingles").alias("set_a")), "a") \
         .join(sets.select(F.col("rep").alias("b"), F.col("shingles").alias("set_b")), "b") \
