@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.models import boosting, regressors as R
+from ledgerflow.models import boosting, halving, regressors as R
 from ledgerflow.models.metrics import regression_report
 from ledgerflow.models.scaling import TrainScaler
 from ledgerflow.models.store import (
@@ -100,9 +100,12 @@ def early_stopping(spark: SparkSession, data_dir: str,
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, n_trials: int = 50) -> DataFrame:
-    """The seeded trial table of the full study: settings, best round and validation RMSE per trial."""
+    """The seeded trial table over the study's whole space: settings and validation RMSE, the best flagged.
+
+    Weak trials end early; `boosting.search` grows every trial to its full length instead.
+    """
     parts = splits(spark, data_dir)
-    return boosting.trial_table(spark, boosting.search(parts["train"], parts["val"], n_trials))
+    return halving.score_table(spark, halving.successive_halving(parts["train"], parts["val"], n_trials))
 
 
 def train_and_tune(spark: SparkSession, data_dir: str, n_trials: int = ROUTINE_TRIALS,
