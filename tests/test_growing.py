@@ -44,3 +44,17 @@ def test_the_first_cut_is_the_best_of_all(spark):
     tree = growth.trees[0]
     found = error(tree.feature[0], samples.cuts[tree.feature[0]][tree.cut[0]])
     assert found == pytest.approx(min(error(f, cut) for f, cuts in enumerate(samples.cuts) for cut in cuts))
+
+
+def test_a_fit_over_few_samples_is_one_job_and_equals_one_by_passes(spark, monkeypatch):
+    train, val = planted(spark, 900, 23).cache(), planted(spark, 300, 24).cache()
+    settings, tracker = BoostSettings(n_estimators=40, learning_rate=0.5, max_depth=3), spark.sparkContext.statusTracker()
+    with boosting.binned(train, val) as (_, samples):
+        spark.sparkContext.setJobGroup("one-job fit", "")
+        one, curve = boosting.grown(settings, samples, patience=3)
+        assert len(tracker.getJobIdsForGroup("one-job fit")) == 1
+        spark.sparkContext.setJobGroup("passes", "")
+    monkeypatch.setattr(growing, "ROWS_A_TASK", 300)
+    with boosting.binned(train, val) as (_, samples):
+        passes, again = boosting.grown(settings, samples, patience=3)
+    assert len(one.trees) == len(passes.trees) == len(curve) and again == pytest.approx(curve)
