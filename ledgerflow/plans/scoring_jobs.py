@@ -13,7 +13,7 @@ from ledgerflow.functions.money import MONEY, cents_or_null, to_money
 from ledgerflow.models import boosting
 from ledgerflow.models.regressors import PREDICTION
 from ledgerflow.models.store import name_for, save_model
-from ledgerflow.operators import features, flows
+from ledgerflow.operators import features, samples
 from ledgerflow.operators.features import LABEL_COL
 from ledgerflow.operators.ledger import account_dim
 from ledgerflow.operators.ranking import numbered
@@ -100,11 +100,9 @@ def balance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     account's inflow of the label's period.  It is saved under its own name.
     """
     accounts, transactions = read_ledger(spark, data_dir)
-    outflows, settings = batch_forecast(spark, data_dir), chosen_settings(spark, data_dir)
-    inflows = flows.period_flows(accounts, transactions).select(
-        "account_id", F.col("age").alias("label_age"), F.col("inflow").cast("double").alias("money_in"))
-    train = splits(spark, data_dir)["train"].join(inflows, ["account_id", "label_age"]).withColumn(LABEL_COL, F.col("money_in"))
-    model = boosting.boost(settings, train.drop("money_in")).model
+    parts = splits(spark, data_dir)
+    settings, outflows = chosen_settings(spark, data_dir, parts), batch_forecast(spark, data_dir)
+    model = boosting.boost(settings, samples.labelled_with_inflow(parts["train"], parts["all"])).model
     save_model(spark, model, name_for("inflow_forecaster", data_dir))
     balance = to_money(cents_or_null("balance"))
     return account_dim(accounts).select("account_id", "update_date", balance.alias("balance")).join(
@@ -116,8 +114,8 @@ def balance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_intervals(spark: SparkSession, data_dir: str, lower: Decimal = Decimal("0.1"),
                          upper: Decimal = Decimal("0.9")) -> DataFrame:
     """Every account's forecast with bounds from the saved model's errors on the validation split."""
-    model = forecaster(spark, data_dir)
-    val = splits(spark, data_dir)["val"]
+    parts = splits(spark, data_dir)
+    model, val = forecaster(spark, data_dir, parts), parts["val"]
     errors = model.transform(val).select((F.col(LABEL_COL) - F.col(PREDICTION)).alias("error"))
     bounds = {name: value_at_share(errors, "error", share) for name, share in (("lower", lower), ("upper", upper))}
     return batch_forecast(spark, data_dir).select(

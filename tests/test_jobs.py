@@ -1,14 +1,18 @@
 """The model and forecasting jobs as a whole, on the small ledger, with one forecaster for all of them."""
 
 import math
+import uuid
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.models import boosting
+from ledgerflow.operators import samples
 from ledgerflow.operators.features import FEATURE_COLS, LABEL_COL
+from ledgerflow.operators.flows import period_flows
 from ledgerflow.plans import export_jobs, model_jobs, monitoring_jobs, scoring_jobs
-from ledgerflow.sources.tables import read_accounts
+from ledgerflow.sources.tables import read_accounts, read_ledger
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +63,27 @@ def test_balances_follow_from_both_forecasts(spark, ledger):
     assert sum(r.predicted_inflow for r in rows) > 0
 
 
+def test_inflow_labels_equal_the_period_flows(spark, ledger):
+    parts = model_jobs.splits(spark, ledger)
+    found = samples.labelled_with_inflow(parts["train"], parts["all"]).select("account_id", "label_age", LABEL_COL)
+    flows = period_flows(*read_ledger(spark, ledger)).select(
+        "account_id", F.col("age").alias("label_age"), F.col("inflow").cast("double"))
+    wanted = parts["train"].select("account_id", "label_age").join(flows, ["account_id", "label_age"])
+    assert found.count() == wanted.count() and found.exceptAll(wanted).isEmpty()
+
+
+def test_training_uses_the_samples_that_a_job_has_written(spark, ledger, monkeypatch):
+    built = []
+    build = model_jobs.training_set_build
+    monkeypatch.setattr(model_jobs, "training_set_build", lambda *args: built.append(args) or build(*args))
+    monkeypatch.setattr(model_jobs, "FORECASTER", f"unsaved_{uuid.uuid4().hex}")
+    tune = model_jobs.train_and_tune
+    space = boosting.SEARCH_SPACE | {"n_estimators": [2]}
+    monkeypatch.setattr(model_jobs, "train_and_tune", lambda *args, **more: tune(*args, n_trials=1, space=space, **more))
+    assert scoring_jobs.balance_forecast(spark, ledger).count() > 0
+    assert len(built) == 1
+
+
 def test_requests_and_exports_are_forecast_or_rejected(spark, ledger):
     scored = scoring_jobs.score_requests(spark, ledger).collect()
     assert {r.status for r in scored} == {"accepted", "rejected"}
