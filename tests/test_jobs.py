@@ -72,7 +72,8 @@ def test_inflow_labels_equal_the_period_flows(spark, ledger):
     assert found.count() == wanted.count() and found.exceptAll(wanted).isEmpty()
 
 
-def test_training_uses_the_samples_that_a_job_has_written(spark, ledger, monkeypatch):
+@pytest.mark.parametrize("job", [scoring_jobs.balance_forecast, monitoring_jobs.rolling_backtest])
+def test_training_uses_the_samples_that_a_job_has_written(spark, ledger, monkeypatch, job):
     built = []
     build = model_jobs.training_set_build
     monkeypatch.setattr(model_jobs, "training_set_build", lambda *args: built.append(args) or build(*args))
@@ -80,7 +81,7 @@ def test_training_uses_the_samples_that_a_job_has_written(spark, ledger, monkeyp
     tune = model_jobs.train_and_tune
     space = boosting.SEARCH_SPACE | {"n_estimators": [2]}
     monkeypatch.setattr(model_jobs, "train_and_tune", lambda *args, **more: tune(*args, n_trials=1, space=space, **more))
-    assert scoring_jobs.balance_forecast(spark, ledger).count() > 0
+    assert job(spark, ledger).count() > 0
     assert len(built) == 1
 
 
